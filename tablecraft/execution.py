@@ -13,21 +13,27 @@ T = TypeVar("T")
 
 CONCURRENT_JOBS = 8
 
+# Spark gives a scan one task per 4 MiB at most, which is too few where each row is costly.
+SCAN_BYTES_PER_TASK = 4 * 2**20
+SPREAD_BYTES_PER_TASK = 32 * 2**10
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a small scan one partition per core before costly per-row work.
 
-    A scan that already has that many partitions, as every large one does, is not shuffled.
+def spread(df: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Deal a small input out to ``tasks``, by default one per core, before costly per-row work.
+
+    An input whose estimated size already gives it that many tasks is not shuffled.
     """
     if df.isStreaming:
         return df
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores)
+    wanted = min(tasks or cores, size // SPREAD_BYTES_PER_TASK)
+    return df.repartition(wanted) if wanted > max(size // SCAN_BYTES_PER_TASK, 1) else df
 
 
 def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a result that must be small, and fail rather than cut it short if it is not."""
-    rows = df.repartition(1).take(limit + 1)
+    rows = df.take(limit + 1)
     if len(rows) > limit:
         raise ValueError(f"expected at most {limit} {what}")
     return rows

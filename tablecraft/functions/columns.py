@@ -19,6 +19,15 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def computed_once(value: Column) -> Column:
+    """Mark a costly value, such as a parsed document, to be computed once per row.
+
+    The optimizer copies a column's definition into each filter on it. It cannot do so with the
+    output of a generator, so the value is passed through one. Use it once per ``select``.
+    """
+    return F.explode_outer(F.array(value))
+
+
 def columns_of_type(df: DataFrame, kind: type, exclude: Collection[str] = ()) -> list[str]:
     """List the columns whose Spark type is a ``kind``, in table order."""
     return [
@@ -43,9 +52,16 @@ def text_columns(df: DataFrame, exclude: Collection[str] = ()) -> list[str]:
     return columns_of_type(df, T.StringType, exclude)
 
 
+def is_missing(df: DataFrame, name: str) -> Column:
+    """Tell whether a column is null or, if its type allows that, NaN."""
+    test = "{0} IS NULL OR isnan({0})" if _is_floating(df, name) else "{0} IS NULL"
+    return F.expr(test.format(quoted(name)))
+
+
 def present(df: DataFrame, name: str) -> Column:
     """Return a column in its own type with NaN as null, so that "missing" has one spelling."""
-    value = column(name)
-    if isinstance(df.schema[name].dataType, (T.FloatType, T.DoubleType)):
-        return F.when(~F.isnan(value), value)
-    return value
+    return F.when(~is_missing(df, name), column(name)) if _is_floating(df, name) else column(name)
+
+
+def _is_floating(df: DataFrame, name: str) -> bool:
+    return isinstance(df.schema[name].dataType, (T.FloatType, T.DoubleType))

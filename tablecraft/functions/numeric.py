@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Collection, Sequence
 
@@ -30,8 +31,12 @@ def not_nan(value: Column) -> Column:
 
 def clip(value: Column, low: float | None = None, high: float | None = None) -> Column:
     """Raise a value to ``low`` and lower it to ``high``; null and NaN give null."""
-    number = not_nan(value)
-    return F.when(number.isNotNull(), F.least(F.greatest(number, F.lit(low)), F.lit(high)))
+    limited = value.cast("double")
+    if low is not None:
+        limited = F.greatest(limited, F.lit(low))
+    if high is not None:
+        limited = F.least(limited, F.lit(high))
+    return F.when(value <= math.inf, limited)
 
 
 def round_half_even(value: Column, places: int) -> Column:
@@ -51,14 +56,24 @@ def keep_valid_else(value: Column, valid: Collection[object], fallback: Column)
 
 
 def band_rate(value: Column, bands: Sequence[Band]) -> Column:
-    """Return the rate of the first band that holds the value, or null outside all bands."""
-    return F.coalesce(
-        *[
-            F.when(value.between(low, math.inf if high is None else high), rate)
-            for low, high, rate in bands
-        ],
-        F.lit(None).cast("double"),
-    )
+    """Return the rate of the first band that holds a whole number, or null outside all bands.
+
+    The rate of every value between the outermost edges is laid out in an array, so the lookup is
+    one step however many bands there are. It is meant for small ranges, such as ages.
+    """
+    first = min(low for low, _, _ in bands)
+    beyond = max(low if high is None else high for low, high, _ in bands) + 1
+    rates = json.dumps([rate_in_bands(point, bands) for point in range(first, beyond + 1)])
+    place = F.when(value >= first, F.least(value, F.lit(beyond)) - first)
+    return F.get(F.from_json(F.lit(rates), "array<double>"), place.cast("int"))
+
+
+def rate_in_bands(value: int, bands: Sequence[Band]) -> float | None:
+    """Look one value up as ``band_rate`` does for a column."""
+    for low, high, rate in bands:
+        if low <= value and (high is None or value <= high):
+            return rate
+    return None
 
 
 def parse_integer(text: Column) -> Column:

@@ -12,21 +12,27 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablecraft.execution import collect_bounded
+from tablecraft.execution import collect_bounded, spread
 from tablecraft.functions.columns import column
 from tablecraft.ml.stages import ClassLabels, RandomFourierFeatures
 from tablecraft.workspace import checkpoint
 
 MAX_CLASSES = 1000
 
+# With more tasks, merging the gradient of a small input would need a second stage per iteration.
+SMALL_FIT_TASKS = 4
 
-def training_rows(df: DataFrame, key: str) -> DataFrame:
-    """Fix rows in the shared folder, in an order that depends only on their keys.
+# The hinge loss has no gradient at its kink, so a finer tolerance mostly adds line-search passes.
+HINGE_TOLERANCE = 1e-3
+
+
+def training_rows(df: DataFrame) -> DataFrame:
+    """Fix rows and their order in the shared folder before fitting on them.
 
     Fits pass over their input many times, and a forest draws its bags by row position. This
-    spares them the work upstream and makes a fit repeatable, also after losing an executor.
+    spares them the work upstream and keeps a fit consistent after losing an executor.
     """
-    return checkpoint(df.repartition(column(key)).sortWithinPartitions(column(key)))
+    return checkpoint(spread(df, SMALL_FIT_TASKS))
 
 
 def logistic_regression(features: Sequence[str], label: str, iterations: int = 1000) -> Pipeline:
@@ -59,7 +65,8 @@ def random_forest(
 
 def linear_svm(features: Sequence[str], label: str, iterations: int = 100) -> Pipeline:
     """A linear support vector machine with hinge loss and an intercept."""
-    return Pipeline(stages=[_assembler(features), LinearSVC(labelCol=label, maxIter=iterations)])
+    learner = LinearSVC(labelCol=label, maxIter=iterations, tol=HINGE_TOLERANCE)
+    return Pipeline(stages=[_assembler(features), learner])
 
 
 def rbf_svm(
@@ -144,7 +151,9 @@ class _CostWeighted(Estimator):
 
 class _SoftMargin(_CostWeighted):
     def _fit(self, dataset: DataFrame) -> Transformer:
-        return LinearSVC(labelCol=self.label, **self.solver_settings(dataset.count())).fit(dataset)
+        rows = checkpoint(dataset.select(column(self.label), "features"))
+        settings = self.solver_settings(dataset.count())
+        return LinearSVC(labelCol=self.label, tol=HINGE_TOLERANCE, **settings).fit(rows)
 
 
 class _Softmax(_CostWeighted):

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablecraft.functions.columns import column, present, quoted
+from tablecraft.functions.columns import column, is_missing
 from tablecraft.functions.numeric import clip, not_nan
 from tablecraft.sources.tables import literal_table
 
@@ -21,17 +21,17 @@ Limits = tuple[float | None, float | None]
 def is_complete(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
     """Tell whether a row has no null or NaN in the columns, by default in any column."""
     names = df.columns if columns is None else columns
-    return reduce(operator.and_, [present(df, name).isNotNull() for name in names], F.lit(True))
+    return ~reduce(operator.or_, [is_missing(df, name) for name in names], F.lit(False))
 
 
 def count_missing(df: DataFrame, columns: Sequence[str]) -> Column:
     """Count a row's nulls and NaN in the columns."""
-    return reduce(operator.add, [present(df, name).isNull().cast("int") for name in columns])
+    return reduce(operator.add, [is_missing(df, name).cast("int") for name in columns])
 
 
 def drop_incomplete(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Drop rows with a null or NaN in the columns, by default in any column."""
-    return df.dropna(subset=[quoted(name) for name in (df.columns if columns is None else columns)])
+    return df.where(is_complete(df, columns))
 
 
 def drop_sentinels(df: DataFrame, columns: Sequence[str], sentinel: object = 0) -> DataFrame:

@@ -12,17 +12,20 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablecraft.execution import run_together
-from tablecraft.functions.columns import column, numeric_columns, quoted
+from tablecraft.functions.columns import numeric_columns, quoted
 from tablecraft.functions.numeric import finite
 from tablecraft.operators.joins import join_on_groups
 from tablecraft.operators.ordering import running_totals
-from tablecraft.operators.projection import unpivot_columns
+from tablecraft.operators.profile import cell_counts
 from tablecraft.sources.tables import literal_table
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 WHISKER_REACH = 1.5
 
+# A sketch of this size errs by about 0.2% in rank at worst.
+SKETCH_SIZE = 1600
+SKETCHES_PER_MERGE = 1000
+
 Usable = Callable[[Column], Column]
 
 
@@ -54,14 +57,14 @@ def summarize(
     )
     constant = F.col("min_value") == F.col("max_value")
     skew = F.try_divide(F.col("m3") / n, F.pow(F.col("m2") / n, 1.5))
+    stddev = F.sqrt(F.col("m2") / (n - 1))
+    adjusted_skew = skew * F.sqrt(n * (n - 1.0)) / (n - 2)
     return sums.withColumns(
         {
             "mean": F.when(constant, F.col("min_value")).otherwise(F.col("mean")),
-            "stddev": F.when(n < 2, None).when(constant, 0.0).otherwise(F.sqrt(F.col("m2") / (n - 1))),
+            "stddev": F.when(n < 2, None).when(constant, 0.0).otherwise(stddev),
             "mode_value": 0.0 - F.col("negated_mode"),
-            "skewness": F.when(n < 3, None)
-            .when(constant, 0.0)
-            .otherwise(skew * F.sqrt(n * (n - 1.0)) / (n - 2)),
+            "skewness": F.when(n < 3, None).when(constant, 0.0).otherwise(adjusted_skew),
         }
     ).drop("m2", "m3", "negated_mode")
 
@@ -101,26 +104,37 @@ def box_stats(
 
 
 def approximate_quartiles(
-    df: DataFrame, columns: Sequence[str] | None = None, rank_error: float = 0.005
+    df: DataFrame, columns: Sequence[str] | None = None, sketch_size: int = SKETCH_SIZE
 ) -> DataFrame:
-    """Give each column's count of finite values and quartiles within ``rank_error`` in rank.
+    """Give each column's exact count of finite values and its quartiles from a KLL sketch.
 
-    Fixed-size sketches are merged in a tree, so nothing is shuffled however many distinct values
-    there are.
+    Only fixed-size sketches are shuffled, however many distinct values there are. They are merged
+    in two levels, so that no task receives one from every other task.
     """
     names = numeric_columns(df) if columns is None else columns
-    values = df.select(*[finite(column(name)) for name in names])
-    values = values.toDF(*[f"value_{index}" for index in range(len(names))])
-    counts, quartiles = run_together(
-        df.sparkSession,
-        [
-            lambda: values.agg(*map(F.count, values.columns)).first(),
-            lambda: values.approxQuantile(values.columns, list(QUARTILES.values()), rank_error),
-        ],
+    values = df.selectExpr(
+        f"spark_partition_id() div {SKETCHES_PER_MERGE} AS _tasks",
+        *[f"CAST({quoted(name)} AS DOUBLE) AS _{place}" for place, name in enumerate(names)],
+    )
+    sketches = [
+        F.kll_sketch_agg_double(finite(F.col(name)), sketch_size) for name in values.columns[1:]
+    ]
+    merged = (
+        values.groupBy("_tasks")
+        .agg(F.map_from_arrays(F.lit(list(names)), F.array(*sketches)).alias("sketches"))
+        .select(F.explode("sketches").alias("column_name", "sketch"))
+        .groupBy("column_name")
+        .agg(F.kll_merge_agg_double("sketch").alias("sketch"))
+    )
+    n = F.coalesce(F.kll_sketch_get_n_double("sketch"), F.lit(0))
+    quartiles = [
+        F.when(n > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(share))).alias(name)
+        for name, share in QUARTILES.items()
+    ]
+    listed = literal_table(df.sparkSession, [(name,) for name in names], "column_name string")
+    return listed.join(F.broadcast(merged), "column_name", "left").select(
+        "column_name", n.alias("n"), *quartiles
     )
-    rows = [(name, n, *(found or [None] * 3)) for name, n, found in zip(names, counts, quartiles)]
-    schema = "column_name string, n bigint, q1 double, median double, q3 double"
-    return literal_table(df.sparkSession, rows, schema)
 
 
 def ranked_values(
@@ -131,26 +145,15 @@ def ranked_values(
 ) -> DataFrame:
     """Give one row per group, column and distinct value, with the value's place in sort order.
 
-    ``rows`` counts the value. ``weight`` is the same but 0 for the row of missing values, and
-    ``amount`` is weight times value; both come with their running totals.
+    ``rows`` counts the value. ``weight`` is the same but 0 for missing values, and ``amount`` is
+    weight times value; both come with their running totals.
     """
-    names = numeric_columns(df, by) if columns is None else columns
-    cells = unpivot_columns(df, names, by).withColumns(
-        {"value": usable(F.col("value")), "rows": F.lit(1)}
-    )
-    if not by:
-        # An empty table still reports every column.
-        blanks = literal_table(df.sparkSession, [(name, None, 0) for name in names], cells.schema)
-        cells = cells.union(blanks)
-    keys = [*by, "column_name"]
-    counts = cells.groupBy(*map(quoted, keys), "value").agg(F.sum("rows").alias("rows"))
-    weighted = counts.withColumns(
-        {
-            "weight": F.when(F.col("value").isNull(), 0).otherwise(F.col("rows")),
-            "amount": F.col("value") * F.col("rows"),
-        }
+    counts = cell_counts(df, numeric_columns(df, by) if columns is None else columns, "double", by)
+    value, rows = usable(F.col("value")), F.col("rows")
+    weighted = counts.withColumnRenamed("n", "rows").withColumns(
+        {"value": value, "weight": F.nvl2(value, rows, F.lit(0)), "amount": value * rows}
     )
-    return running_totals(weighted, keys, ["value"], ["weight", "amount"])
+    return running_totals(weighted, [*by, "column_name"], ["value"], ["weight", "amount"])
 
 
 def quantile(share: float) -> Column:

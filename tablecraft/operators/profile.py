@@ -8,10 +8,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablecraft.functions.columns import column, present, quoted, text_columns
+from tablecraft.functions.columns import column, is_missing, present, quoted, text_columns
 from tablecraft.operators.cleaning import is_complete
 from tablecraft.operators.ordering import first_rows, row_numbers_by_group
-from tablecraft.operators.projection import unpivot_columns
 from tablecraft.sources.tables import literal_table
 
 
@@ -33,7 +32,7 @@ def missing_profile(df: DataFrame) -> DataFrame:
     gaps = [
         F.struct(
             F.lit(name).alias("column_name"),
-            F.count_if(present(df, name).isNull()).alias("n_missing"),
+            F.count_if(is_missing(df, name)).alias("n_missing"),
         )
         for name in df.columns
     ]
@@ -45,22 +44,37 @@ def missing_profile(df: DataFrame) -> DataFrame:
     return totals.select(F.inline("gaps"), "n_rows", "n_complete")
 
 
-def value_counts(
-    df: DataFrame, columns: Sequence[str] | None = None, keep_null: bool = False
+def cell_counts(
+    df: DataFrame, columns: Sequence[str], as_type: str, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Count each ``category`` of each column, by default the text columns, in one scan."""
-    cells = unpivot_columns(df, text_columns(df) if columns is None else columns, as_type="string")
-    if not keep_null:
-        cells = cells.where(F.col("value").isNotNull())
-    return cells.groupBy("column_name", F.col("value").alias("category")).agg(
-        F.count("*").alias("n")
-    )
+    """Count each ``value`` of each column as ``n``, per group, in one scan of the table.
+
+    Without groups every column also gets a null value with a count of 0, so that an empty table
+    still reports all its columns.
+    """
+    groups = [quoted(name) for name in by]
+    values = ", ".join(f"CAST({quoted(name)} AS {as_type})" for name in columns)
+    # Grouping by the column's place is nearly twice as fast as grouping by its name.
+    cells = df.selectExpr(*groups, f"posexplode(array({values})) AS (_place, value)")
+    name = F.get(F.lit(list(columns)), F.col("_place")).alias("column_name")
+    counted = cells.groupBy(*groups, "_place", "value").agg(F.count("*").alias("n"))
+    counts = counted.select(*groups, name, "value", "n")
+    if by:
+        return counts
+    blanks = literal_table(df.sparkSession, [(name, None, 0) for name in columns], counts.schema)
+    return counts.union(blanks.coalesce(1))
+
+
+def value_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Count each non-null ``category`` of each column, by default of the text columns."""
+    counts = cell_counts(df, text_columns(df) if columns is None else columns, "string")
+    return counts.where(F.col("value").isNotNull()).withColumnRenamed("value", "category")
 
 
 def ranked_value_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Add ``frequency_rank`` to ``value_counts``: 1 for the mode, ties in code point order."""
-    order = [F.desc("n"), "category"]
-    return row_numbers_by_group(value_counts(df, columns), ["column_name"], order, "frequency_rank", 1)
+    counts, order = value_counts(df, columns), [F.desc("n"), "category"]
+    return row_numbers_by_group(counts, ["column_name"], order, "frequency_rank", start=1)
 
 
 def most_frequent(df: DataFrame, keys: Sequence[str], count: int = 1) -> DataFrame:
@@ -72,17 +86,10 @@ def most_frequent(df: DataFrame, keys: Sequence[str], count: int = 1) -> DataFra
 
 def distinct_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Count exactly the distinct non-null values, and the nulls, of each text column."""
-    names = text_columns(df) if columns is None else columns
-    counts = value_counts(df, names, keep_null=True)
-    blanks = [(name, None, 0) for name in names]
-    schema = "column_name string, category string, n bigint"
-    return (
-        counts.union(literal_table(df.sparkSession, blanks, schema))
-        .groupBy("column_name")
-        .agg(
-            F.count("category").alias("n_distinct"),
-            F.sum(F.when(F.col("category").isNull(), F.col("n"))).alias("n_null"),
-        )
+    counts = cell_counts(df, text_columns(df) if columns is None else columns, "string")
+    return counts.groupBy("column_name").agg(
+        F.count("value").alias("n_distinct"),
+        F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("n_null"),
     )
 
 

@@ -57,13 +57,9 @@ def find(df: DataFrame, equal_to: Mapping[str, object], fields: Sequence[str]) -
     return df.select(*fields)
 
 
-def unpivot_columns(
-    df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), as_type: str = "double"
-) -> DataFrame:
+def unpivot_columns(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Give one ``(column_name, value)`` row per cell, so one grouping can serve many columns."""
-    cells = [f"CAST({quoted(name)} AS {as_type}) AS {quoted(name)}" for name in columns]
-    ids = [quoted(name) for name in keep]
-    return df.selectExpr(*ids, *cells).unpivot(ids, None, "column_name", "value")
+    return df.unpivot(list(map(quoted, keep)), list(map(quoted, columns)), "column_name", "value")
 
 
 def _cast(df: DataFrame, name: str, kind: T.DataType) -> Column:

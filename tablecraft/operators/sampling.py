@@ -18,7 +18,7 @@ from tablecraft.execution import collect_bounded
 from tablecraft.functions.columns import column
 from tablecraft.functions.draws import row_bits, uniform
 from tablecraft.operators.ordering import row_numbers_by_group
-from tablecraft.workspace import stage
+from tablecraft.workspace import checkpoint
 
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
 
@@ -60,15 +60,15 @@ def sample_fraction(df: DataFrame, fraction: float, seed: int, key: str | None =
 def sample_exact(df: DataFrame, size: int, seed: int) -> DataFrame:
     """Draw exactly ``size`` rows uniformly without replacement, or all if there are no more.
 
-    Rows need no key. A rough sample just above the size is written first, which fixes its draws,
-    and the surplus is cut from that.
+    Rows need no key. A rough sample just above the size is checkpointed first, which fixes its
+    draws, and the surplus is cut from that.
     """
     total = df.count()
     if total <= size:
         return df
     fraction = min(1.0, (math.sqrt(size) + SAMPLE_MARGIN) ** 2 / total)
     draw = F.xxhash64(F.lit(seed), F.monotonically_increasing_id())
-    rough = stage(df.sample(fraction=fraction, seed=seed).withColumn("_draw", draw), "sample")
+    rough = checkpoint(df.sample(fraction=fraction, seed=seed).withColumn("_draw", draw))
     cutoff = _cutoff(rough, F.col("_draw"), lambda rows: min(rows, size))
     if cutoff.quota < size:
         return sample_exact(df, size, seed + 1)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.execution import spread
-from tablecraft.functions.columns import column, quoted
+from tablecraft.functions.columns import column, computed_once, quoted
 from tablecraft.functions.markup import html_item_texts, html_tables
 from tablecraft.functions.text import clean_cell_text, strip_white_space
 
@@ -19,10 +19,11 @@ def table_rows(pages: DataFrame, key: str, caption: str, html: str = "html") ->
     Gives the cleaned ``cells`` of every body row after the first, numbered from 0 as ``row_no``,
     beside the first row's cells as ``headers``.
     """
-    tables = html_tables(column(html))
-    wanted = F.get(F.filter(tables, lambda table: table["caption"].contains(caption)), 0)
-    cleaned = F.transform(wanted["rows"], lambda cells: F.transform(cells, clean_cell_text))
-    found = _pages_with(pages, key, html, "caption").select(quoted(key), cleaned.alias("rows"))
+    wanted = F.filter(html_tables(column(html)), lambda table: table["caption"].contains(caption))
+    rows = F.transform(F.get(wanted, 0)["rows"], lambda cells: F.transform(cells, clean_cell_text))
+    found = _pages_with(pages, key, html, "caption").select(
+        quoted(key), computed_once(rows).alias("rows")
+    )
     body = F.slice("rows", 2, F.array_size("rows"))
     return found.select(
         quoted(key), F.get("rows", 0).alias("headers"), F.posexplode(body).alias("row_no", "cells")
@@ -47,7 +48,7 @@ def list_facts(
     heading is a category that takes every item text in the sections that follow it.
     """
     found = _pages_with(pages, key, html, "li").select(
-        quoted(key), html_item_texts(column(html), heading).alias("nodes")
+        quoted(key), computed_once(html_item_texts(column(html), heading)).alias("nodes")
     )
 
     def first_with(phrase: str) -> Column:

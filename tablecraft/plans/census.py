@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablecraft.execution import run_together, spread
-from tablecraft.functions.columns import integer_columns
+from tablecraft.functions.columns import computed_once, integer_columns
 from tablecraft.functions.numeric import parse_whole_part
 from tablecraft.functions.text import empty_as_null
 from tablecraft.operators.cleaning import drop_incomplete
@@ -47,8 +47,7 @@ def parse_census(lines: DataFrame, line: str) -> DataFrame:
     A field that is absent, empty or no readable number becomes null and spoils no other field.
     """
     schema = as_struct(CENSUS_SCHEMA)
-    # As the output of a generator the fields are split once, whatever filters follow.
-    fields = F.explode(F.array(F.split(line, ",", len(schema) + 1))).alias("fields")
+    fields = computed_once(F.split(line, ",", len(schema) + 1)).alias("fields")
     split = lines.where(F.trim(line) != "").select(fields)
     texts = split.select(*[empty_as_null(F.get("fields", index)) for index in range(len(schema))])
     numbers = [field.name for field in schema if isinstance(field.dataType, T.IntegerType)]

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.execution import spread
+from tablecraft.functions.columns import computed_once
 from tablecraft.functions.nested import entry_of_either, json_object, map_of_last
 from tablecraft.operators.keys import one_per_key
 from tablecraft.operators.projection import flatten_paths
@@ -152,8 +153,8 @@ def to_plays(documents: DataFrame) -> DataFrame:
 
 
 def _with_document(rows: DataFrame, schema: str) -> DataFrame:
-    """Add the payload's top-level fields, through a generator so that no filter parses again."""
-    return rows.select("*", F.inline_outer(F.array(json_object(F.col("payload"), schema))))
+    document = computed_once(json_object(F.col("payload"), schema))
+    return rows.withColumn("document", document).select(*rows.columns, "document.*")
 
 
 def _renamed(struct: Column, fields: Mapping[str, str]) -> list[Column]:

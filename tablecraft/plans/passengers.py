@@ -68,7 +68,7 @@ def tune_forest(
     go to the earlier depth, then the earlier size.
     """
     split = split_random(labelled(passengers).drop(NAME), KEY, TEST_SHARE, SEED)
-    rows = models.training_rows(random_folds(split, KEY, FOLDS, SEED), KEY)
+    rows = models.training_rows(random_folds(split, KEY, FOLDS, SEED))
     train, test = (rows.where(F.col("split") == part) for part in (TRAIN, TEST))
     featurizer = Featurizer(excludeCols=[*NOT_FEATURES, "split", "fold"], includeSquares=squares)
     grid = {
