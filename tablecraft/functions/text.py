@@ -1,4 +1,4 @@
-"""Lines, words and white space."""
+"""Words and white space."""
 
 from __future__ import annotations
 
@@ -8,11 +8,6 @@ from pyspark.sql import functions as F
 NO_BREAK_SPACE = "\N{NO-BREAK SPACE}"
 
 
-def lines(text: Column) -> Column:
-    """Cut text at LF, CRLF or CR; a final line end starts no further line."""
-    return F.regexp_extract_all(text, F.lit(r"(?!\z)([^\r\n]*+)(?:\r\n|\r|\n|\z)"), 1)
-
-
 def words(line: Column) -> Column:
     """Split at every single space, keeping case, punctuation and empty pieces."""
     return F.split(line, " ")

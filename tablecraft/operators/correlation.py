@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tablecraft.functions.columns import column, quoted
 from tablecraft.functions.numeric import finite
+from tablecraft.sources.tables import literal_table
 
 Pair = tuple[str, str]
 
@@ -25,8 +26,13 @@ def pearson(x: Column, y: Column) -> Column:
 def correlations(df: DataFrame, pairs: Iterable[Pair]) -> DataFrame:
     """Correlate each pair of columns over the ``n`` rows where both are finite, in one scan."""
     pairs = list(pairs)
-    stats = _points(df, pairs).groupBy("pair").agg(
-        F.count("x").alias("n"), pearson(F.col("x"), F.col("y")).alias("pearson_r")
+    blanks = [(index, None, None) for index in range(len(pairs))]
+    listed = literal_table(df.sparkSession, blanks, "pair int, x double, y double").coalesce(1)
+    stats = (
+        _points(df, pairs)
+        .union(listed)
+        .groupBy("pair")
+        .agg(F.count("x").alias("n"), pearson(F.col("x"), F.col("y")).alias("pearson_r"))
     )
     return stats.select(
         _name_in(pairs, 0).alias("column_a"), _name_in(pairs, 1).alias("column_b"), "n", "pearson_r"

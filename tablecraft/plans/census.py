@@ -123,7 +123,11 @@ def divorced_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_status(read_census(spark, data_dir), INSPECTED_STATUS)
 
 
+def prepared_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the complete records with their products and population figures."""
+    return prepare(read_census(spark, data_dir))
+
+
 def middle_age_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every numeric column of the prepared census for people aged 30 to 50."""
-    prepared = prepare(read_census(spark, data_dir))
-    return describe(prepared.where(F.col("age").between(*MIDDLE_AGES)))
+    return describe(prepared_records(spark, data_dir).where(F.col("age").between(*MIDDLE_AGES)))

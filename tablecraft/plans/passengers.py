@@ -12,6 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablecraft.execution import run_together
 from tablecraft.functions.columns import numeric_columns, text_columns
 from tablecraft.ml import models
 from tablecraft.ml.evaluation import area_under_roc
@@ -20,6 +21,7 @@ from tablecraft.ml.selection import Selection, select_by_cross_validation
 from tablecraft.ml.stages import PairwiseProducts
 from tablecraft.operators.encoding import CategoryCodes
 from tablecraft.operators.features import product_names
+from tablecraft.operators.imputation import fill_gaps, means, text_modes
 from tablecraft.operators.profile import distinct_counts
 from tablecraft.operators.sampling import TEST, TRAIN, random_folds, split_random
 from tablecraft.sources.files import read_csv
@@ -113,6 +115,23 @@ def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return vectors.select(KEY, vector_to_array(F.col("features")).alias("features"))
 
 
+def filled_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill everyone's numbers with the mean, and categories with the mode, of the labelled rows.
+
+    These are the values behind the feature vectors, in a form that a person can read.
+    """
+    passengers = read_passengers(spark, data_dir)
+    train = labelled(passengers)
+    numbers, categories = run_together(
+        spark,
+        [
+            partial(means, train, numeric_columns(train, NOT_FEATURES)),
+            partial(text_modes, train, text_columns(train, NOT_FEATURES)),
+        ],
+    )
+    return fill_gaps(passengers, numbers | categories)
+
+
 def category_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and save frequency-ordered codes from the labelled passengers, and code everyone."""
     passengers = read_passengers(spark, data_dir)

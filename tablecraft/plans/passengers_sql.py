@@ -20,6 +20,12 @@ _INDEX = """
     coalesce({0}_code, (SELECT count(DISTINCT {0}) FROM passengers WHERE survived IN (0, 1)))
         AS {0}_index"""
 _FILLED = "coalesce({0}, avg({0}) FILTER (survived IN (0, 1)) OVER (), 0) AS {0}"
+_MEAN_FILLED = "coalesce({0}, avg({0}) FILTER (survived IN (0, 1)) OVER ()) AS {0}"
+_MODE_FILLED = """
+    coalesce({0}, (
+        SELECT {0} FROM passengers WHERE survived IN (0, 1) AND {0} IS NOT NULL
+        GROUP BY {0} ORDER BY count(*) DESC, {0} LIMIT 1
+    )) AS {0}"""
 _SQUARES_AND_PRODUCTS = [
     f"{a} * {b} AS {a}_x_{b}" for a, b in combinations_with_replacement(_NUMBERS, 2)
 ]
@@ -46,6 +52,14 @@ SELECT passenger_id,
 FROM filled {_CODE_JOINS}
 """
 
+FILLED_PASSENGERS = f"""
+SELECT * REPLACE (
+    {", ".join(map(_MEAN_FILLED.format, _NUMBERS))},
+    {",".join(map(_MODE_FILLED.format, _CATEGORIES))}
+)
+FROM ({_PRESENT})
+"""
+
 NUMBER_PRODUCTS = f"""
 SELECT passenger_id, {", ".join(_SQUARES_AND_PRODUCTS)}
 FROM ({_PRESENT})

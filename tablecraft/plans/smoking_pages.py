@@ -9,6 +9,7 @@ from tablecraft.operators.imputation import fill_from_band_table
 from tablecraft.operators.scraping import list_facts, table_cells, table_rows
 from tablecraft.plans import heart_exploration
 from tablecraft.plans.smoking_rates import KNOWN_FLAGS
+from tablecraft.sources.files import write_parquet
 from tablecraft.sources.tables import load_table
 
 KEY = "page_id"
@@ -61,6 +62,13 @@ def fill_smoking_from_pages(exams: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
+def run_scrape(pages: DataFrame, folder: str) -> DataFrame:
+    """Replace the tables ``facts`` and ``rates`` in a folder, and return the rates."""
+    facts = list_facts(pages, KEY, FACT_PHRASES, FACT_HEADING)
+    write_parquet(facts, f"{folder}/facts", replace=True)
+    return write_parquet(rates_by_age_group(pages), f"{folder}/rates", replace=True)
+
+
 def statistics_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every cell of each page's smoking table under its header."""
     return table_cells(read_pages(spark, data_dir), KEY, CAPTION)
