@@ -4,16 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tablecraft.functions.columns import integer_columns
+from tablecraft.functions.columns import column, integer_columns
 from tablecraft.operators.cleaning import drop_sentinels
 from tablecraft.operators.correlation import scatter_points
 from tablecraft.operators.distribution import box_stats
 from tablecraft.operators.histograms import Series, histograms
 from tablecraft.operators.ordering import row_numbers
 from tablecraft.operators.profile import missing_profile
-from tablecraft.operators.projection import cast_columns, select_positions
+from tablecraft.operators.projection import select_positions
 from tablecraft.sources.catalog import Namespace
 from tablecraft.sources.files import read_csv
 from tablecraft.sources.tables import load_table
@@ -40,13 +39,19 @@ def read_exams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_exam_csv(source: str, namespace: Namespace) -> DataFrame:
-    """Append header CSV to the exam table, which is first created from the inferred types.
+    """Append header CSV to the exam table, which the first load creates with inferred types.
 
-    Whole-number columns get 64 bits, so that a later file with larger ids still fits.
+    Whole-number columns get 64 bits, so that a later file with larger ids still fits. Later loads
+    take the table's types, and a value that does not fit fails the load.
     """
-    exams = read_csv(namespace.spark, source, infer_types=True)
-    widened = cast_columns(exams, dict.fromkeys(integer_columns(exams), T.LongType()))
-    return namespace.append(EXAM_TABLE, widened)
+    is_first = not namespace.has(EXAM_TABLE)
+    exams = read_csv(namespace.spark, source, infer_types=is_first)
+    if is_first:
+        types = dict.fromkeys(integer_columns(exams), "bigint")
+    else:
+        types = dict(namespace.read(EXAM_TABLE).dtypes)
+    typed = exams.withColumns({name: column(name).cast(kind) for name, kind in types.items()})
+    return namespace.append(EXAM_TABLE, typed)
 
 
 def compare_cohorts(exams: DataFrame) -> DataFrame:

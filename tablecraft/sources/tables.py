@@ -24,6 +24,6 @@ def literal_table(
     spark: SparkSession, rows: Iterable[Sequence[object]], schema: T.StructType | str
 ) -> DataFrame:
     """Turn a few literal rows into a table whose size the planner knows."""
-    struct = as_struct(schema)
+    struct = as_struct(schema).toNullable()
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
