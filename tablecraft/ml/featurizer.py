@@ -5,7 +5,6 @@ from __future__ import annotations
 from typing import Any
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import TypeConverters
 from pyspark.ml.param.shared import HasFeaturesCol
 from pyspark.ml.util import (
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tablecraft.functions.columns import column, numeric_columns, quoted, text_columns
 from tablecraft.functions.numeric import not_nan
-from tablecraft.ml.stages import HasSquares, param
+from tablecraft.ml.stages import HasSquares, param, sized_vector
 from tablecraft.operators.encoding import CategoryCodes
 from tablecraft.operators.features import product_names, with_products
 from tablecraft.operators.imputation import means
@@ -83,10 +82,7 @@ class FeaturizerModel(Model, _Settings):
         squares = self.getIncludeSquares()
         expanded = with_products(coded.withColumns(numbers), list(numbers), squares)
         parts = [*product_names(list(numbers), squares), *numbers, *codes.values()]
-        # Stating the length saves each estimator the job of finding it out.
-        vector = array_to_vector(F.array(*parts)).alias(
-            self.getFeaturesCol(), metadata={"ml_attr": {"num_attrs": len(parts)}}
-        )
+        vector = sized_vector(F.array(*parts), len(parts), self.getFeaturesCol())
         return expanded.select(*map(quoted, dataset.columns), vector)
 
     def write(self) -> DefaultParamsWriter:

@@ -1,4 +1,4 @@
-"""Estimators over named feature columns. Every fitted model adds a ``prediction`` column."""
+"""Estimators that read a ``features`` vector; every fitted model adds a ``prediction``."""
 
 from __future__ import annotations
 
@@ -18,8 +18,10 @@ from tablecraft.ml.stages import ClassLabels, RandomFourierFeatures
 from tablecraft.workspace import checkpoint
 
 MAX_CLASSES = 1000
+KERNEL_FEATURES = "kernel_features"
 
-# With more tasks, merging the gradient of a small input would need a second stage per iteration.
+# A small fit is bound by scheduling, and above four tasks each iteration needs a second stage.
+SMALL_FIT_ROWS = 200_000
 SMALL_FIT_TASKS = 4
 
 # The hinge loss has no gradient at its kink, so a finer tolerance mostly adds line-search passes.
@@ -32,80 +34,65 @@ def training_rows(df: DataFrame) -> DataFrame:
     Fits pass over their input many times, and a forest draws its bags by row position. This
     spares them the work upstream and keeps a fit consistent after losing an executor.
     """
-    return checkpoint(spread(df, SMALL_FIT_TASKS))
+    rows = checkpoint(spread(df, SMALL_FIT_TASKS))
+    count = rows.count()
+    if not count:
+        raise ValueError("there are no usable rows to train on")
+    return rows.coalesce(SMALL_FIT_TASKS) if count <= SMALL_FIT_ROWS else rows
 
 
-def logistic_regression(features: Sequence[str], label: str, iterations: int = 1000) -> Pipeline:
-    """Binary logistic regression with an intercept and no penalty."""
-    learner = LogisticRegression(labelCol=label, family="binomial", maxIter=iterations, tol=1e-8)
+def assemble(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Replace numeric columns by one ``features`` vector, for several fits to share."""
+    return _assembler(features).transform(df).drop(*features)
+
+
+def on_columns(features: Sequence[str], learner: Estimator) -> Pipeline:
+    """Make an estimator, and its saved model, read named columns; null is passed on as NaN."""
     return Pipeline(stages=[_assembler(features), learner])
 
 
-def softmax_regression(
-    features: Sequence[str], label: str, cost: float = 1.0, iterations: int = 1000
-) -> Pipeline:
+def logistic_regression(label: str, iterations: int = 1000) -> Estimator:
+    """Binary logistic regression with an intercept and no penalty."""
+    return LogisticRegression(labelCol=label, family="binomial", maxIter=iterations, tol=1e-8)
+
+
+def softmax_regression(label: str, cost: float = 1.0, iterations: int = 1000) -> Estimator:
     """Multinomial logistic regression over the labels found in the training rows.
 
     It minimises ``cost`` times the summed log loss plus half the sum of the squared weights.
     """
-    return Pipeline(stages=[_assembler(features), _Softmax(label, cost, iterations)])
+    return _Softmax(label, cost, iterations)
 
 
-def forest(label: str, trees: int = 20, depth: int = 10, seed: int = 42) -> RandomForestClassifier:
-    """A random forest on an existing ``features`` vector."""
-    return RandomForestClassifier(labelCol=label, numTrees=trees, maxDepth=depth, seed=seed)
-
-
-def random_forest(
-    features: Sequence[str], label: str, trees: int = 20, depth: int = 10, seed: int = 42
-) -> Pipeline:
+def random_forest(label: str, trees: int = 20, depth: int = 10, seed: int = 42) -> Estimator:
     """A random forest; Spark allows a depth of up to 30."""
-    return Pipeline(stages=[_assembler(features), forest(label, trees, depth, seed)])
+    # Remembering each row's node spares every level the walk down from the root.
+    speed = {"cacheNodeIds": True, "checkpointInterval": -1}
+    return RandomForestClassifier(labelCol=label, numTrees=trees, maxDepth=depth, seed=seed, **speed)
 
 
-def linear_svm(features: Sequence[str], label: str, iterations: int = 100) -> Pipeline:
+def linear_svm(label: str, iterations: int = 100) -> Estimator:
     """A linear support vector machine with hinge loss and an intercept."""
-    learner = LinearSVC(labelCol=label, maxIter=iterations, tol=HINGE_TOLERANCE)
-    return Pipeline(stages=[_assembler(features), learner])
+    return LinearSVC(labelCol=label, maxIter=iterations, tol=HINGE_TOLERANCE)
 
 
-def rbf_svm(
-    features: Sequence[str],
-    label: str,
-    cost: float = 1.0,
-    gamma: float | None = None,
-    frequencies: int = 64,
-    iterations: int = 100,
-    seed: int = 42,
-) -> Pipeline:
-    """A Gaussian-kernel support vector machine, approximated by random Fourier features.
+def rbf_svm(label: str, cost: float = 1.0, iterations: int = 100, **kernel: float) -> Estimator:
+    """A Gaussian-kernel support vector machine on standardised features.
 
-    Features are standardised first. By default the kernel is about as wide as the typical
-    distance between two rows, which few frequencies approximate well.
+    The kernel is approximated by ``RandomFourierFeatures``, which takes the other keywords.
     """
     return Pipeline(
         stages=[
-            _assembler(features, "raw_features"),
-            StandardScaler(inputCol="raw_features", outputCol="standard_features", withMean=True),
-            RandomFourierFeatures(
-                inputCol="standard_features",
-                outputCol="features",
-                gamma=gamma or 1 / (4 * len(features)),
-                frequencies=frequencies,
-                seed=seed,
-            ),
+            StandardScaler(inputCol="features", outputCol="standard_features", withMean=True),
+            RandomFourierFeatures(inputCol="standard_features", outputCol=KERNEL_FEATURES, **kernel),
             _SoftMargin(label, cost, iterations),
         ]
     )
 
 
-def least_squares(features: Sequence[str], label: str) -> Pipeline:
-    """Ordinary least squares with an intercept, solved from sums gathered in one pass.
-
-    A row with a missing feature is predicted as NaN.
-    """
-    learner = LinearRegression(labelCol=label, solver="normal", maxIter=1000, tol=1e-14)
-    return Pipeline(stages=[_assembler(features).setHandleInvalid("keep"), learner])
+def least_squares(label: str) -> Estimator:
+    """Ordinary least squares with an intercept, solved from sums gathered in one pass."""
+    return LinearRegression(labelCol=label, solver="normal", maxIter=1000, tol=1e-14)
 
 
 def save_model(model: PipelineModel, path: str) -> None:
@@ -133,8 +120,8 @@ def margin() -> Column:
     return vector_to_array(F.col("rawPrediction"))[1]
 
 
-def _assembler(features: Sequence[str], output: str = "features") -> VectorAssembler:
-    return VectorAssembler(inputCols=list(features), outputCol=output)
+def _assembler(features: Sequence[str]) -> VectorAssembler:
+    return VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
 
 
 class _CostWeighted(Estimator):
@@ -151,9 +138,9 @@ class _CostWeighted(Estimator):
 
 class _SoftMargin(_CostWeighted):
     def _fit(self, dataset: DataFrame) -> Transformer:
-        rows = checkpoint(dataset.select(column(self.label), "features"))
-        settings = self.solver_settings(dataset.count())
-        return LinearSVC(labelCol=self.label, tol=HINGE_TOLERANCE, **settings).fit(rows)
+        rows = checkpoint(dataset.select(column(self.label), KERNEL_FEATURES))
+        learner = LinearSVC(labelCol=self.label, featuresCol=KERNEL_FEATURES, tol=HINGE_TOLERANCE)
+        return learner.setParams(**self.solver_settings(rows.count())).fit(rows)
 
 
 class _Softmax(_CostWeighted):

@@ -74,7 +74,7 @@ def tune_forest(
     train, test = (rows.where(F.col("split") == part) for part in (TRAIN, TEST))
     featurizer = Featurizer(excludeCols=[*NOT_FEATURES, "split", "fold"], includeSquares=squares)
     grid = {
-        (depth, trees): models.forest(LABEL, trees, depth, SEED)
+        (depth, trees): models.random_forest(LABEL, trees, depth, SEED)
         for depth, trees in product(depths, sizes)
     }
     score = partial(area_under_roc, label=LABEL)

@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM never compiles a longer method, so wide projections are faster when split up.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a call site for every column expression makes wide plans five times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

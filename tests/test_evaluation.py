@@ -56,8 +56,8 @@ def test_only_the_kernel_model_separates_a_ring_and_it_reloads_unchanged(table,
     points = np.random.default_rng(6).normal(size=(900, 2))
     rows = [(x, y, int(x * x + y * y > 1.4)) for x, y in points.tolist()]
     train, test = (table(part, "x double, y double, label int").coalesce(2) for part in (rows[:600], rows[600:]))
-    linear = models.linear_svm(["x", "y"], "label").fit(train)
-    kernel = models.rbf_svm(["x", "y"], "label").fit(train)
+    linear = models.on_columns(["x", "y"], models.linear_svm("label")).fit(train)
+    kernel = models.on_columns(["x", "y"], models.rbf_svm("label")).fit(train)
     assert evaluation.accuracy(linear.transform(test), "label") < 0.75
     assert evaluation.accuracy(kernel.transform(test), "label") > 0.93
     models.save_model(kernel, str(tmp_path / "model"))
@@ -68,7 +68,7 @@ def test_only_the_kernel_model_separates_a_ring_and_it_reloads_unchanged(table,
 
 def test_softmax_predicts_the_labels_that_it_was_given(table, tmp_path):
     df = table([(x, name) for x, name in enumerate(["low", "mid", "top"])] * 30, "x int, y string")
-    model = models.softmax_regression(["x"], "y").fit(df.coalesce(1))
+    model = models.on_columns(["x"], models.softmax_regression("y")).fit(df.coalesce(1))
     models.save_model(model, str(tmp_path / "model"))
     assert evaluation.accuracy(models.load_model(str(tmp_path / "model")).transform(df), "y") == 1
 
@@ -80,5 +80,10 @@ def test_nothing_leaks_from_a_held_out_fold_into_the_codes(spark):
     )
     score = partial(evaluation.area_under_roc, label="y")
     prepare = Featurizer(excludeCols=["y", "fold"])
-    areas = selection.cross_validate(rows, {"forest": models.forest("y", 3, 2)}, score, 3, prepare)
-    assert areas == {"forest": 0.5}
+    candidates = {"forest": models.random_forest("y", trees=3, depth=2)}
+    assert selection.cross_validate(rows, candidates, score, 3, prepare) == {"forest": 0.5}
+
+
+def test_training_on_no_rows_fails_clearly(table):
+    with pytest.raises(ValueError, match="no usable rows"):
+        models.training_rows(table([], "x double"))
