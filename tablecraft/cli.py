@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tablecraft.ml.robustness import NoiseTest
-from tablecraft.operators.cleaning import OutlierRule
+from tablecraft.operators.outliers import OutlierRule
 from tablecraft.plans import (
     cars,
     census,
@@ -70,6 +70,11 @@ def game_load(spark: SparkSession, source: str, folder: str) -> DataFrame:
     return game_store.run_feed_load(spark.read.parquet(source), folder)
 
 
+def order_refresh(spark: SparkSession, folder: str) -> None:
+    """Compact the order store and rebuild its copy by category, between runs of its stream."""
+    orders.OrderStore(spark, folder).refresh_category_copy()
+
+
 def customer_orders(spark: SparkSession, folder: str, customer: str) -> DataFrame:
     """Show one customer's stored orders."""
     return orders.OrderStore(spark, folder).of_customer(customer)
@@ -160,6 +165,7 @@ JOBS: dict[str, Callable[..., DataFrame | None]] = {
     "word-count": words.run_word_count,
     "game-load": game_load,
     "order-load": orders.load_order_csv,
+    "order-refresh": order_refresh,
     "customer-orders": customer_orders,
     "category-orders": category_orders,
     "wine-regression": wine_regression,

@@ -19,6 +19,14 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def number_sql(name: str) -> str:
+    """State a column as a double whose NaN is null, in SQL text.
+
+    Expressions over many columns are far cheaper to build as text than from Column objects.
+    """
+    return f"nanvl(CAST({quoted(name)} AS DOUBLE), NULL)"
+
+
 def computed_once(value: Column) -> Column:
     """Mark a costly value, such as a parsed document, to be computed once per row.
 

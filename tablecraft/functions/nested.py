@@ -14,7 +14,8 @@ def json_object(text: Column, schema: str) -> Column:
     ``from_json`` alone stops at the first closing brace and ignores what follows. Parsing the
     text as the first element of a list makes it read on to the end.
     """
-    listed = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{schema}>", STRICT_JSON)
+    as_list = F.concat(F.lit("["), text, F.lit(",null]"))
+    listed = F.from_json(as_list, f"array<{schema}>", STRICT_JSON)
     # Passing the list through a lambda keeps the optimizer from parsing the text once per use.
     return F.transform(F.array(listed), lambda found: F.when(F.size(found) == 2, found[0]))[0]
 

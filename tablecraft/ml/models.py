@@ -51,8 +51,10 @@ def on_columns(features: Sequence[str], learner: Estimator) -> Pipeline:
     return Pipeline(stages=[_assembler(features), learner])
 
 
-def logistic_regression(label: str, iterations: int = 1000) -> Estimator:
-    """Binary logistic regression with an intercept and no penalty."""
+def logistic_regression(label: str, cost: float | None = None, iterations: int = 1000) -> Estimator:
+    """Binary logistic regression with an intercept, penalised as ``softmax_regression`` or not."""
+    if cost is not None:
+        return _PenalisedLogistic(label, cost, iterations)
     return LogisticRegression(labelCol=label, family="binomial", maxIter=iterations, tol=1e-8)
 
 
@@ -68,7 +70,9 @@ def random_forest(label: str, trees: int = 20, depth: int = 10, seed: int = 42)
     """A random forest; Spark allows a depth of up to 30."""
     # Remembering each row's node spares every level the walk down from the root.
     speed = {"cacheNodeIds": True, "checkpointInterval": -1}
-    return RandomForestClassifier(labelCol=label, numTrees=trees, maxDepth=depth, seed=seed, **speed)
+    return RandomForestClassifier(
+        labelCol=label, numTrees=trees, maxDepth=depth, seed=seed, **speed
+    )
 
 
 def linear_svm(label: str, iterations: int = 100) -> Estimator:
@@ -81,13 +85,9 @@ def rbf_svm(label: str, cost: float = 1.0, iterations: int = 100, **kernel: floa
 
     The kernel is approximated by ``RandomFourierFeatures``, which takes the other keywords.
     """
-    return Pipeline(
-        stages=[
-            StandardScaler(inputCol="features", outputCol="standard_features", withMean=True),
-            RandomFourierFeatures(inputCol="standard_features", outputCol=KERNEL_FEATURES, **kernel),
-            _SoftMargin(label, cost, iterations),
-        ]
-    )
+    scaler = StandardScaler(inputCol="features", outputCol="standard_features", withMean=True)
+    waves = RandomFourierFeatures(inputCol="standard_features", outputCol=KERNEL_FEATURES, **kernel)
+    return Pipeline(stages=[scaler, waves, _SoftMargin(label, cost, iterations)])
 
 
 def least_squares(label: str) -> Estimator:
@@ -136,6 +136,12 @@ class _CostWeighted(Estimator):
         return {"regParam": penalty, "standardization": False, "maxIter": self.iterations}
 
 
+class _PenalisedLogistic(_CostWeighted):
+    def _fit(self, dataset: DataFrame) -> Transformer:
+        settings = self.solver_settings(dataset.count())
+        return LogisticRegression(labelCol=self.label, family="binomial", **settings).fit(dataset)
+
+
 class _SoftMargin(_CostWeighted):
     def _fit(self, dataset: DataFrame) -> Transformer:
         rows = checkpoint(dataset.select(column(self.label), KERNEL_FEATURES))

@@ -1,19 +1,16 @@
-"""Dropping incomplete, impossible and outlying rows, and limiting values to a range."""
+"""Dropping incomplete and impossible rows, and limiting values to a range."""
 
 from __future__ import annotations
 
-import math
 import operator
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.functions.columns import column, is_missing
-from tablecraft.functions.numeric import clip, not_nan
-from tablecraft.sources.tables import literal_table
+from tablecraft.functions.numeric import clip
 
 Limits = tuple[float | None, float | None]
 
@@ -44,85 +41,3 @@ def drop_sentinels(df: DataFrame, columns: Sequence[str], sentinel: object = 0)
 def clip_columns(df: DataFrame, limits: Mapping[str, Limits]) -> DataFrame:
     """Hold each column within its ``(low, high)``, where None is no limit; gaps stay gaps."""
     return df.withColumns({name: clip(column(name), *bounds) for name, bounds in limits.items()})
-
-
-@dataclass(frozen=True)
-class OutlierRule:
-    """A row stays while its distance from the mean, in deviations, is under reach + tolerance."""
-
-    reach: float = 3.0
-    tolerance: float = 0.01
-
-
-@dataclass(frozen=True)
-class OutlierPass:
-    """What one column's pass measured on the rows that were left for it."""
-
-    column_name: str
-    rows_in: int
-    mean: float | None
-    stddev: float | None
-
-    def keeps(self, rule: OutlierRule) -> Column:
-        """Tell whether a row survives; a column without a usable spread drops nothing."""
-        if not self.stddev or not math.isfinite(self.stddev):
-            return F.lit(True)
-        score = F.abs(column(self.column_name) - self.mean) / self.stddev
-        return score - rule.reach < rule.tolerance
-
-
-def fit_outlier_passes(
-    df: DataFrame, columns: Sequence[str], rule: OutlierRule = OutlierRule()
-) -> list[OutlierPass]:
-    """Measure each column on the rows that survived the columns before it.
-
-    Every pass depends on the last, so there is one scan per column, and no shuffle of rows.
-    """
-    passes = []
-    for name in columns:
-        passes += _measure(df, [name])
-        df = df.where(passes[-1].keeps(rule))
-    return passes
-
-
-def drop_outliers(
-    df: DataFrame, columns: Sequence[str], rule: OutlierRule = OutlierRule(), in_turn: bool = True
-) -> DataFrame:
-    """Drop outlying rows column after column.
-
-    Without ``in_turn`` all columns are measured in a single scan of the whole table. That is
-    cheaper, but one column's outliers then widen the spread of the others.
-    """
-    passes = fit_outlier_passes(df, columns, rule) if in_turn else _measure(df, columns)
-    return _survivors(df, passes, rule)
-
-
-def outlier_trace(
-    df: DataFrame, columns: Sequence[str], rule: OutlierRule = OutlierRule()
-) -> DataFrame:
-    """Report what each pass of ``drop_outliers`` measures and how many rows it leaves."""
-    passes = fit_outlier_passes(df, columns, rule)
-    rows_out = [one.rows_in for one in passes[1:]] + [_survivors(df, passes, rule).count()]
-    rows = [
-        (number, one.column_name, one.rows_in, one.mean, one.stddev, left)
-        for number, (one, left) in enumerate(zip(passes, rows_out), start=1)
-    ]
-    schema = (
-        "pass_no int, column_name string, rows_in bigint, mean double, stddev double, "
-        "rows_out bigint"
-    )
-    return literal_table(df.sparkSession, rows, schema)
-
-
-def _survivors(df: DataFrame, passes: Sequence[OutlierPass], rule: OutlierRule) -> DataFrame:
-    return df.where(reduce(operator.and_, [one.keeps(rule) for one in passes], F.lit(True)))
-
-
-def _measure(df: DataFrame, columns: Sequence[str]) -> list[OutlierPass]:
-    def moments(value: Column) -> Column:
-        # Merging partial results can leave a constant column with a spread just above zero.
-        varies = (F.min(value) < F.max(value)).cast("int")
-        return F.array(not_nan(F.avg(value)), not_nan(F.stddev_samp(value) * varies))
-
-    rows, *found = df.agg(F.count("*"), *[moments(not_nan(column(name))) for name in columns]).first()
-    return [OutlierPass(name, rows, *stats) for name, stats in zip(columns, found)]

@@ -58,7 +58,7 @@ def scatter_points(df: DataFrame, across: str, measures: Sequence[str]) -> DataF
 
 
 def _points(df: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
-    """Give one ``(pair, x, y)`` row per input row and pair, with both null unless both are finite."""
+    """Give one ``(pair, x, y)`` row per input row and pair; a gap on one side blanks both."""
     names = dict.fromkeys(name for pair in pairs for name in pair)
     values = df.select(*[finite(column(name)).alias(name) for name in names])
     cells = ", ".join(f"{index}, {quoted(a)}, {quoted(b)}" for index, (a, b) in enumerate(pairs))

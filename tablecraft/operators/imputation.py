@@ -104,7 +104,7 @@ def approximate_fills_by_skew(df: DataFrame, columns: Sequence[str], rank_error:
 def drop_sparse_and_fill(
     df: DataFrame, columns: Sequence[str], max_missing: int, value: object = 0
 ) -> DataFrame:
-    """Drop rows with over ``max_missing`` gaps and fill the others, counting them as ``n_filled``."""
+    """Drop rows with over ``max_missing`` gaps; fill the other gaps, counted as ``n_filled``."""
     counted = df.withColumn("n_filled", count_missing(df, columns))
     return fill_gaps(counted.where(F.col("n_filled") <= max_missing), dict.fromkeys(columns, value))
 

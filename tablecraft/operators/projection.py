@@ -17,7 +17,7 @@ def select_positions(df: DataFrame, positions: Sequence[int]) -> DataFrame:
 
 
 def flatten_paths(df: DataFrame, paths: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
-    """Lift nested fields, given as ``{name: "dotted.path"}``, to columns after those in ``keep``."""
+    """Select the columns in ``keep`` and nested fields, given as ``{name: "dotted.path"}``."""
     return df.select(*map(quoted, keep), *[F.col(path).alias(name) for name, path in paths.items()])
 
 

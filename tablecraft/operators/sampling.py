@@ -152,7 +152,10 @@ def _within(bits: Column, cutoff: Cutoff) -> Column:
 
 
 def _cutoff(df: DataFrame, bits: Column, quota_of: Callable[[int], int]) -> Cutoff:
-    found = _cutoffs(df, F.lit("all"), bits, lambda sizes: {k: quota_of(n) for k, n in sizes.items()})
+    def quotas_of(sizes: dict[str, int]) -> dict[str, int]:
+        return {name: quota_of(rows) for name, rows in sizes.items()}
+
+    found = _cutoffs(df, F.lit("all"), bits, quotas_of)
     return found.get("all", Cutoff(0, 0, None))
 
 

@@ -23,7 +23,9 @@ def _field(place: int, name: str) -> str:
 
 RECORDS = f"""
 SELECT {", ".join(_field(place, name) for place, name in enumerate(_COLUMNS, start=1))}
-FROM (SELECT string_split(raw_line, ',') AS fields FROM census_lines WHERE trim(raw_line, ' ') <> '')
+FROM (
+    SELECT string_split(raw_line, ',') AS fields FROM census_lines WHERE trim(raw_line, ' ') <> ''
+)
 """
 
 COMPLETE_RECORDS = f"SELECT * FROM ({RECORDS}) WHERE COLUMNS(*) IS NOT NULL"

@@ -9,12 +9,12 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.execution import run_together
+from tablecraft.execution import run_together, spread
 from tablecraft.functions.numeric import finite
-from tablecraft.operators.cleaning import outlier_trace
 from tablecraft.operators.correlation import correlations
 from tablecraft.operators.distribution import QUARTILES, approximate_quartiles, box_stats, summarize
 from tablecraft.operators.histograms import column_histograms, density
+from tablecraft.operators.outliers import outlier_trace
 from tablecraft.operators.profile import most_frequent, ranked_value_counts, rate_by_group
 from tablecraft.operators.sampling import sample_exact, sample_fraction
 from tablecraft.sources.files import (
@@ -118,7 +118,7 @@ def exact_sample(spark: SparkSession, data_dir: str, size: int = SAMPLE_ROWS) ->
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give gaps, mean, spread, range, median, mode and skewness of every numeric column."""
     statistics = "n n_missing mean stddev min_value max_value median mode_value skewness".split()
-    return summarize(read_flights(spark, data_dir)).select("column_name", *statistics)
+    return summarize(spread(read_flights(spark, data_dir))).select("column_name", *statistics)
 
 
 def sketched_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +139,7 @@ def busiest_routes(spark: SparkSession, data_dir: str, count: int = TOP_ROUTES)
 def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate every pair of time and distance columns."""
     measures = [*DELAYS, *DURATIONS, *TRIP_COLUMNS]
-    return correlations(read_flights(spark, data_dir), combinations(measures, 2))
+    return correlations(spread(read_flights(spark, data_dir)), combinations(measures, 2))
 
 
 def delays_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:

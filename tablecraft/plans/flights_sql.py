@@ -71,7 +71,9 @@ TEXT_VALUE_RANKS = """
 SELECT column_name, category, count(*) AS n,
        row_number() OVER (PARTITION BY column_name ORDER BY n DESC, category) AS frequency_rank
 FROM (
-    UNPIVOT (SELECT reporting_airline, tail_number, origin, dest, cancellation_code FROM flight_legs)
+    UNPIVOT (
+        SELECT reporting_airline, tail_number, origin, dest, cancellation_code FROM flight_legs
+    )
     ON COLUMNS(*) INTO NAME column_name VALUE category
 )
 GROUP BY column_name, category

@@ -61,7 +61,11 @@ class OrderStore:
         return merged.drop(VERSION)
 
     def refresh_category_copy(self) -> None:
-        """Rebuild the copy by category from the orders that have a category and a date."""
+        """Compact the store and copy the orders that have a category and a date.
+
+        ``put`` and ``merge`` leave the copy as it was, so lookups by category lag until then.
+        """
+        self._orders.compact()
         reachable = F.col("order_date").isNotNull() & (F.col("product_category") != "")
         self._by_category.rebuild(self.orders().where(reachable))
 

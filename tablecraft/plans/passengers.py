@@ -152,7 +152,7 @@ def number_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each text column's distinct values, to judge whether it can serve as a category."""
+    """Count each text column's distinct values, to tell whether it can serve as a category."""
     return distinct_counts(read_passengers(spark, data_dir))
 
 

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from tablecraft.functions.columns import numeric_columns, quoted, text_columns
 from tablecraft.functions.draws import row_bits
 from tablecraft.ml.robustness import NoiseTest
-from tablecraft.operators.cleaning import OutlierRule, drop_incomplete, drop_outliers
+from tablecraft.operators.cleaning import drop_incomplete
 from tablecraft.operators.distribution import describe
 from tablecraft.operators.encoding import label_encode
 from tablecraft.operators.features import add_noise, with_maxima, with_products
 from tablecraft.operators.joins import merge_features
+from tablecraft.operators.outliers import OutlierRule, drop_outliers
 from tablecraft.operators.profile import shapes
 from tablecraft.operators.sampling import TEST, TRAIN, Split, split_exact
 from tablecraft.operators.scaling import RangeScaler

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -35,3 +36,14 @@ def local_session(
         "spark.ui.showConsoleProgress": "false",
     }
     return build_session("tablecraft", {**local, **(settings or {})})
+
+
+@contextmanager
+def overridden(spark: SparkSession, setting: str, value: str | int | bool) -> Iterator[None]:
+    """Change one setting for the length of a block. A stream started there keeps the value."""
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)

@@ -21,6 +21,8 @@ CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingW
 # With a null marker that no value uses, an empty field is null but a quoted "" stays text.
 UNUSED_NULL_MARKER = "\N{SYMBOL FOR NULL}null\N{SYMBOL FOR NULL}"
 
+SUCCESS_MARKER_SETTING = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def read_csv(
     spark: SparkSession,
@@ -149,10 +151,12 @@ def write_single_csv(df: DataFrame, path: str) -> None:
     """
     parent, _, name = path.rpartition("/")
     draft = f"{parent or '.'}/_{name}-{uuid.uuid4().hex}"
-    write_csv(df.repartition(1), draft)
+    writer = df.repartition(1).write.option(SUCCESS_MARKER_SETTING, False)
+    writer.csv(draft, header=True, **CSV_DIALECT)
     files = FileSystem(df.sparkSession, path)
     (part,) = files.matching(f"{draft}/part-*")
     files.rename(part, path)
+    files.remove_empty_folder(draft)
 
 
 def write_parquet(df: DataFrame, path: str, *, replace: bool = False) -> DataFrame:

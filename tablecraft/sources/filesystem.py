@@ -38,3 +38,7 @@ class FileSystem:
         """Move a file to a path that is not taken."""
         if self.exists(target) or not self._hadoop.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot move {source} to {target}")
+
+    def remove_empty_folder(self, path: str) -> None:
+        """Remove a folder, failing if anything is in it."""
+        self._hadoop.delete(self._path(path), False)

@@ -46,7 +46,7 @@ class Inbox:
 
     def _reader(self, spark: SparkSession) -> DataStreamReader:
         # By default Spark skips files that are a week older than the newest, such as late copies.
-        reader = spark.readStream.option("maxFileAge", "36500d")
+        reader = spark.readStream.options(maxFileAge="36500d", recursiveFileLookup=True)
         if self.files_per_batch is None:
             return reader
         return reader.option("maxFilesPerTrigger", self.files_per_batch)

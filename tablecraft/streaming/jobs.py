@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tablecraft.ml.models import load_model
 from tablecraft.plans import cars, flights, orders, wine, wine_models
 from tablecraft.plans.game_store import GameStore
+from tablecraft.session import overridden
 from tablecraft.sources.keyed import KeyedTable
 from tablecraft.sources.records import extract_records
 from tablecraft.streaming.inbox import Inbox
@@ -19,6 +20,8 @@ from tablecraft.streaming.inbox import Inbox
 RESPONSE_SCHEMA = "fetch_id bigint, payload string"
 FILE_SCHEMA = "file_name string, payload string"
 
+# A stream keeps one state store per shuffle partition for life, and a year has 84 groups.
+WEEKDAY_STATE_PARTITIONS = 2
 MONTH = ("flight_year", "flight_month")
 FLIGHT_SCHEMA = "flight_year int, flight_month int, day_of_week int, cancelled double"
 WEEKDAY_REPORT_SCHEMA = """
@@ -66,7 +69,8 @@ def track_weekday_report(spark: SparkSession, inbox: Inbox, folder: str) -> Stre
     The stream's state is one row of counts per month and weekday; changed rows are written out.
     """
     report = flights.cancellations(inbox.read(spark, FLIGHT_SCHEMA), "day_of_week", within=MONTH)
-    return inbox.for_each_batch(report, _weekday_table(spark, folder).upsert)
+    with overridden(spark, "spark.sql.shuffle.partitions", WEEKDAY_STATE_PARTITIONS):
+        return inbox.for_each_batch(report, _weekday_table(spark, folder).upsert)
 
 
 def current_weekday_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,6 +92,11 @@ def score_wine(
     return inbox.writer(scored).format("parquet").start(folder)
 
 
+def wine_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the table that ``score_wine`` keeps under its default settings."""
+    return spark.read.schema("sample_id bigint, actual int, predicted double").parquet(folder)
+
+
 def _car_model_table(spark: SparkSession, folder: str) -> KeyedTable:
     schema = f"{cars.CAR_SCHEMA}, file_name string, record_no int, format_rank bigint"
     return KeyedTable(spark, folder, schema, [cars.KEY], cars.SOURCE_ORDER, keep="first")

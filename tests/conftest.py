@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pytest
 
-from tablecraft.session import local_session
+from tablecraft.session import local_session, overridden
 from tablecraft.sources.tables import literal_table
 
 pytest.register_assert_rewrite("tests.comparison")
@@ -70,6 +70,5 @@ def files(tmp_path):
 def slicing(request, spark):
     """Run a test as small data does, in one partition, and again as large data does."""
     setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, request.param == "one slice")
-    yield
-    spark.conf.unset(setting)
+    with overridden(spark, setting, request.param == "one slice"):
+        yield

@@ -22,7 +22,8 @@ NAN = math.nan
 @pytest.mark.parametrize("broadcast_bytes", [2**20, 0], ids=["broadcast", "shuffled"])
 def test_codes_fall_with_frequency_and_unknown_values_get_one_more(table, broadcast_bytes):
     train = table([("b", None), ("b", None), ("a", None), ("B", None)], "s string, empty string")
-    codes = CategoryCodes(CategoryCodes.fit(train, train.columns, "frequency").table, broadcast_bytes)
+    learned = CategoryCodes.fit(train, train.columns, "frequency")
+    codes = CategoryCodes(learned.table, broadcast_bytes)
     new = table([(text, "x") for text in ["a", "b", "B", "new", None]], "s string, empty string")
     found = codes.apply(new, {"s": "code", "empty": "other"}).select("s", "code", "other")
     assert_rows(found, [("b", 0, 0), ("B", 1, 0), ("a", 2, 0), ("new", 3, 0), (None, 3, 0)])
@@ -36,7 +37,8 @@ def test_labels_are_encoded_in_code_point_order(table, slicing):
 
 def test_a_stored_scaler_scales_new_rows_and_restores_them(spark, table):
     schema = "x double, flat int, empty double"
-    learned = RangeScaler.fit(table([(2.0, 5, None), (6.0, 5, NAN), (NAN, 5, None)], schema), ["x", "flat", "empty"])
+    train = table([(2.0, 5, None), (6.0, 5, NAN), (NAN, 5, None)], schema)
+    learned = RangeScaler.fit(train, train.columns)
     stored = learned.to_table(spark)
     assert_rows(stored, [("x", 2, 6, 0.25, -0.5), ("flat", 5, 5, 1, -5), ("empty", *[None] * 4)])
     scaler = RangeScaler.from_table(stored)
@@ -48,7 +50,8 @@ def test_a_stored_scaler_scales_new_rows_and_restores_them(spark, table):
 def test_whole_products_are_exact_beyond_32_bits(table):
     df = table([(2**31 - 1, 3)], "a int, b int")
     found = features.with_products(df, ["a", "b"], squares=True, keep_whole=True).first().asDict()
-    assert (found["a_x_a"], found["a_x_b"], found["b_x_b"]) == ((2**31 - 1) ** 2, 3 * (2**31 - 1), 9)
+    assert (found["a_x_a"], found["a_x_b"]) == ((2**31 - 1) ** 2, 3 * (2**31 - 1))
+    assert found["b_x_b"] == 9
     assert features.with_square(df, "a").first().a_squared == (2**31 - 1) ** 2
 
 
@@ -60,7 +63,8 @@ def test_a_gap_spoils_a_product_but_not_a_maximum(table):
 
 def test_noise_is_independent_between_columns_and_equal_rows(spark):
     df = spark.range(20_000).withColumns({"a": F.lit(5), "b": F.lit(5), "gap": F.lit(NAN)})
-    noisy = features.add_noise(df, ["a", "b", "gap"], row_bits(df, "id", 1, "noise"), 1.2).toPandas()
+    bits = row_bits(df, "id", 1, "noise")
+    noisy = features.add_noise(df, ["a", "b", "gap"], bits, 1.2).toPandas()
     assert noisy.gap.isna().all()
     assert np.allclose([noisy.a.mean(), noisy.b.mean()], 5, atol=0.04)
     assert np.allclose([noisy.a.std(), noisy.b.std()], 1.2, atol=0.03)

@@ -39,7 +39,8 @@ PERSON = "39, Gov, 100000, School, 13, {}, Clerk, Own, A, Male, 10, 0, 40.75, ?,
 @pytest.fixture
 def flight_csv(files):
     lines = [f"{i % 7 + 1},{int(i % 70 == 0)},{i % 300},{i % 300 * 8}, 0{i}" for i in range(2100)]
-    return files({"f.csv": "\n".join(["day_of_week,cancelled,air_time,distance,tail", *lines, ",1,,,"])})
+    header, almost_empty = "day_of_week,cancelled,air_time,distance,tail", ",1,,,"
+    return files({"f.csv": "\n".join([header, *lines, almost_empty])})
 
 
 def test_the_cleaning_recipe_on_a_few_exams(spark, files, tmp_path):
@@ -61,7 +62,8 @@ def test_the_cleaning_recipe_on_a_few_exams(spark, files, tmp_path):
 
 def test_exam_loads_append_even_when_inferred_types_differ(spark, files, tmp_path):
     folder = str(tmp_path / "tables")
-    heart_exploration.load_exam_csv(files({"a.csv": "exam_id,age,chol\n1,50,1.5\n"}), Namespace(spark, folder))
+    first = files({"a.csv": "exam_id,age,chol\n1,50,1.5\n"})
+    heart_exploration.load_exam_csv(first, Namespace(spark, folder))
     later = files({"b.csv": f"chol,age,exam_id\n2,,{2**40}\n"}, "later")
     loaded = heart_exploration.load_exam_csv(later, Namespace(spark, folder))
     assert_rows(loaded, [(1, 50, 1.5), (2**40, None, 2.0)])
@@ -101,8 +103,8 @@ def test_an_export_writes_the_same_untouched_rows_twice(spark, flight_csv, tmp_p
 
 
 def test_census_fields_fail_one_by_one(spark, files):
-    lines = ["", "   ", "forty,,3000000000,  ,-7.9,\tx ", PERSON.format("Widowed") + ", surplus, more"]
-    whole, short = census.read_census_folder(spark, files({"a.csv": "\n".join(lines)})).tail(2)[::-1]
+    lines = ["", "   ", "forty,,3000000000,  ,-7.9,\tx ", PERSON.format("Widowed") + ", x, y"]
+    short, whole = census.read_census_folder(spark, files({"a.csv": "\n".join(lines)})).collect()
     assert short == (None, None, None, "", -7, "\tx", *[None] * 9)
     assert (whole.hours_per_week, whole.native_country, whole.income) == (40, "?", "<=50K")
 
@@ -137,7 +139,8 @@ def test_loading_orders_twice_leaves_the_same_store(spark, files, tmp_path):
         assert_rows(orders.load_order_csv(spark, source, folder), expected)
     store = orders.OrderStore(spark, folder)
     assert_rows(store.rejected().select("write_id"), [(5,), (6,)])
-    assert_rows(store.of_customer("C1").select("order_id", "result_position"), [("O10", 1), ("O7", 2)])
+    own = store.of_customer("C1")
+    assert_rows(own.select("order_id", "result_position"), [("O10", 1), ("O7", 2)])
     toys = store.in_category("Toys", date(2024, 3, 1), date(2024, 3, 5))
     assert_rows(toys.select("customer_id", "result_position"), [("C1", 1), ("c1", 2)])
     assert store.category_copy().count() == 2
@@ -145,7 +148,7 @@ def test_loading_orders_twice_leaves_the_same_store(spark, files, tmp_path):
 
 def test_a_merged_batch_wins_and_merging_it_again_changes_no_order(spark, table, tmp_path):
     def writes(*rows):
-        full = [("C", order, None, None, None, quantity, version) for order, quantity, version in rows]
+        full = [("C", order, None, None, None, *rest) for order, *rest in rows]
         return table(full, orders.WRITE_SCHEMA)
 
     store = orders.OrderStore(spark, str(tmp_path))

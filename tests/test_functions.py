@@ -73,7 +73,8 @@ def test_words_keep_empty_pieces(evaluate):
 def test_cell_text_is_cleaned_in_order(evaluate):
     space = text.NO_BREAK_SPACE
     cells = [" \n4.6\t ", "12<i>est</i>", f"7 {space}", "<0.5", "a<b<c>d"]
-    assert evaluate(text.clean_cell_text, cells, "string") == ["4.6", "12 est ", "7 ", "<0.5", "a d"]
+    cleaned = evaluate(text.clean_cell_text, cells, "string")
+    assert cleaned == ["4.6", "12 est ", "7 ", "<0.5", "a d"]
     assert evaluate(text.strip_white_space, [f"{space}\n a  b\N{EM SPACE}"], "string") == ["a  b"]
 
 

@@ -73,7 +73,8 @@ def test_the_forest_beats_chance_on_held_out_exams(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    ("job", "is_linear"), [(heart_models.linear_svm_scores, True), (heart_models.rbf_svm_scores, False)]
+    ("job", "is_linear"),
+    [(heart_models.linear_svm_scores, True), (heart_models.rbf_svm_scores, False)],
 )
 def test_support_vector_margins(spark, data_dir, exams, job, is_linear):
     scored = by_key(job(spark, data_dir))
@@ -105,7 +106,7 @@ def test_classifiers_are_compared_on_the_same_test_exams(cleaned, exams):
     assert len(macro) == 3 and np.allclose(macro.macro_f1, macro.f1_score)
 
 
-def test_a_failed_selection_resumes_from_its_stored_tables(spark, data_dir, exams, landed, monkeypatch):
+def test_a_failed_selection_resumes_from_stored_tables(spark, data_dir, exams, landed, monkeypatch):
     def stop(*_):
         raise InterruptedError
 
@@ -113,13 +114,15 @@ def test_a_failed_selection_resumes_from_its_stored_tables(spark, data_dir, exam
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(heart_models, "select_best_model", stop)
         heart_models.run_model_selection(landed(heart_exploration.read_exams(spark, data_dir)), run)
-    report = by_key(heart_models.run_model_selection("no longer needed", Namespace(spark, run.folder)))
+    resumed = Namespace(spark, run.folder)
+    report = by_key(heart_models.run_model_selection("no longer needed", resumed))
     n_test = math.ceil(len(exams) / 10)
     assert set(report.n_test) == {n_test}
     assert set(report.n_validation) == {math.ceil((len(exams) - n_test) / 10)}
     assert list(report.index[report.chosen]) == [report.validation_accuracy.idxmax()]
     assert list(report.test_accuracy > 0.7) == list(report.chosen)
-    assert "prediction" in models.load_model(run.path("models/best")).transform(run.read("merged")).columns
+    saved = models.load_model(run.path("models/best"))
+    assert "prediction" in saved.transform(run.read("merged")).columns
 
 
 def test_both_wine_sets_are_scaled_by_the_training_ranges(spark, data_dir, scaled):

@@ -55,7 +55,8 @@ def test_one_whole_row_is_kept_per_key(table):
 
 
 def test_a_merge_replaces_rows_whole_even_with_nulls(table):
-    stored, batch = (table(rows, "k int, v string") for rows in ([(1, "a"), (2, "b")], [(2, None), (3, "c")]))
+    stored = table([(1, "a"), (2, "b")], "k int, v string")
+    batch = table([(2, None), (3, "c")], "k int, v string")
     expected = [(1, "a", "kept"), (2, None, "replaced"), (3, "c", "inserted")]
     assert_rows(keys.merge_by_key(stored, batch, ["k"]), expected)
     assert_rows(keys.without_known_keys(batch, stored, ["k"]), [(3, "c")])

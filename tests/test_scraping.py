@@ -35,7 +35,10 @@ TABLES = {
         f"<table>{CAPTION}<tr><td>h<tr><td>a<table><tr><td>b<td>c</table>d</div><td>e",
         ["abcd", "e"],
     ),
-    "entities": (f"<table>{CAPTION}<tr><td>h<tr><td> 1&lt;i&gt;2\n\t&amp;&nbsp;3 < 4", ["1 2 &3 < 4"]),
+    "entities": (
+        f"<table>{CAPTION}<tr><td>h<tr><td> 1&lt;i&gt;2\n\t&amp;&nbsp;3 < 4",
+        ["1 2 &3 < 4"],
+    ),
     "deep nesting": (f"<table>{CAPTION}<tr><td>h<tr><td>{'<span>' * 3000}a<td>b", ["a", "b"]),
     "only a header": (f"<table>{CAPTION}<tr><td>h", []),
     "no rows": (f"<table>{CAPTION}", []),
@@ -46,7 +49,7 @@ TABLES = {
 def test_tables_are_read_as_browsers_read_them(table):
     pages = table([(name, page) for name, (page, _) in TABLES.items()], "name string, html string")
     found = defaultdict(list)
-    for cell in scraping.table_cells(pages, "name", "wanted").orderBy("row_no", "column_no").collect():
+    for cell in sorted(scraping.table_cells(pages, "name", "wanted").collect()):
         assert cell.header == ("h" if cell.column_no == 0 else None)
         found[cell.name].append(cell.cell_text)
     assert found == {name: cells for name, (_, cells) in TABLES.items() if cells}
@@ -54,7 +57,8 @@ def test_tables_are_read_as_browsers_read_them(table):
 
 def test_facts_come_from_leads_and_from_sections_after_the_heading(table):
     page = (
-        "<ul><li><a>adult men</a><li>x<b></b>adult men<li><b></b> adult men 1&nbsp;<li>adult men 2</ul>"
+        "<ul><li><a>adult men</a><li>x<b></b>adult men"
+        "<li><b></b> adult men 1&nbsp;<li>adult men 2</ul>"
         "<div><ul><li>before</ul></div>"
         "<div><H4>Rates By Age</h4><ul><li>beside</ul></div><ul><li>no div</ul>"
         "<div><p><ul><li>a<ul><li>b</ul>c<!---->d<li> <li></ul><ol><li>ordered</ol></div>"
@@ -96,7 +100,7 @@ def test_the_given_pages_agree_with_plain_python(spark, data_dir, pages, body_ro
         for page_id, number, headers, row in body_rows
         for place, text in row.items()
     ]
-    facts = [(key, *fact) for key, page in pages.items() for fact in brute_force.smoking_facts(page)]
+    facts = [(key, *fact) for key in pages for fact in brute_force.smoking_facts(pages[key])]
     assert_rows(smoking_pages.statistics_cells(spark, data_dir), cells)
     assert_rows(smoking_pages.scraped_rates(spark, data_dir), rates)
     assert_rows(smoking_pages.scraped_facts(spark, data_dir), facts)

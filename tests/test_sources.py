@@ -50,7 +50,8 @@ def test_named_columns_come_in_file_order_and_once(spark, files):
     folder = files({"a.csv": "a,b,c\n1,x,2.5\n"})
     found = io.read_csv_columns(spark, folder, ["c", "a", "c"], {"c": "double"})
     assert found.first().asDict() == {"a": "1", "c": 2.5}
-    assert [kind for _, kind in io.read_csv(spark, folder, infer_types=True).dtypes] == ["int", "string", "double"]
+    inferred = io.read_csv(spark, folder, infer_types=True)
+    assert inferred.dtypes == [("a", "int"), ("b", "string"), ("c", "double")]
     with pytest.raises(ValueError, match="'d'"):
         io.read_csv_columns(spark, folder, ["d"])
 

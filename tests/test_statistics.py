@@ -108,7 +108,7 @@ def test_histograms_agree_with_numpy_and_keep_empty_bins(table, skewed):
 
 
 def test_density_uses_only_rows_with_both_values(table):
-    df = table([(0.0, 0.0), (1.0, 1.0), (4.0, 2.0), (99.0, None), (NAN, 99.0)], "a double, b double")
+    df = table([(0, 0), (1, 1), (4, 2), (99, None), (NAN, 99)], "a double, b double")
     r = np.corrcoef([0, 1, 4], [0, 1, 2])[0, 1]
     assert_rows(histograms.density(df, "a", "b", 2), [(0, 0, 1, r), (0, 1, 1, r), (1, 1, 1, r)])
 
@@ -125,7 +125,8 @@ def test_each_correlation_uses_its_own_complete_pairs(table):
 
 
 def test_values_are_ranked_by_count_then_code_point(table, slicing):
-    df = table([(text,) for text in ["b", "b", "a", "B", "", "\N{LATIN SMALL LETTER AE}", None]], "s string")
+    texts = ["b", "b", "a", "B", "", "\N{LATIN SMALL LETTER AE}", None]
+    df = table([(text,) for text in texts], "s string")
     ranked = profile.ranked_value_counts(df).orderBy("frequency_rank").collect()
     assert [row.category for row in ranked] == ["b", "", "B", "a", "\N{LATIN SMALL LETTER AE}"]
     assert [row.frequency_rank for row in ranked] == [1, 2, 3, 4, 5]
