@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM never compiles a longer method, so wide projections are faster when split up.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One job here generates more classes than the hundred that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every column expression makes wide plans five times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
