@@ -18,6 +18,11 @@ SCAN_BYTES_PER_TASK = 4 * 2**20
 SPREAD_BYTES_PER_TASK = 32 * 2**10
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Return the optimizer's estimate of a table's size, without running a job."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def spread(df: DataFrame, tasks: int | None = None) -> DataFrame:
     """Deal a small input out to ``tasks``, by default one per core, before costly per-row work.
 
@@ -25,8 +30,7 @@ def spread(df: DataFrame, tasks: int | None = None) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    cores = df.sparkSession.sparkContext.defaultParallelism
+    size, cores = estimated_bytes(df), df.sparkSession.sparkContext.defaultParallelism
     wanted = min(tasks or cores, size // SPREAD_BYTES_PER_TASK)
     return df.repartition(wanted) if wanted > max(size // SCAN_BYTES_PER_TASK, 1) else df
 

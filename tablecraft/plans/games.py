@@ -18,7 +18,7 @@ from tablecraft.plans.game_feed import (
 )
 from tablecraft.plans.game_store import run_feed_load
 from tablecraft.sources.tables import load_table
-from tablecraft.workspace import new_folder
+from tablecraft.workspace import checkpoint, new_folder
 
 # A game key is its season key, then 02 for the regular season, then a four-digit game number.
 KEYS_PER_SEASON = 1_000_000
@@ -90,7 +90,7 @@ def repeated_finals(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each season's fetches as 'stored', 'repeat', 'unfinished' or 'unreadable'."""
     readable, finished = F.col(KEY).isNotNull(), F.col("finished")
-    fetches = (
+    fetches = checkpoint(
         summarize_responses(read_responses(spark, data_dir))
         .select("fetch_id", KEY, "finished", F.when(readable, F.col("season")).alias("season"))
         .distinct()

@@ -22,7 +22,7 @@ from tablecraft.operators.outliers import OutlierRule, drop_outliers
 from tablecraft.operators.profile import shapes
 from tablecraft.operators.sampling import TEST, TRAIN, Split, split_exact
 from tablecraft.operators.scaling import RangeScaler
-from tablecraft.sources.catalog import Namespace
+from tablecraft.sources.catalog import Bucketed, Namespace, Table
 from tablecraft.sources.files import write_parquet
 from tablecraft.sources.tables import load_table
 from tablecraft.workspace import new_folder
@@ -101,21 +101,32 @@ def store_training_tables(
     read_raw: Callable[[], DataFrame], run: Namespace, settings: Settings = DEFAULTS
 ) -> None:
     """Store the raw, clean, training, test and scaler tables, skipping finished steps."""
+
+    def split() -> dict[str, Table]:
+        cleaned = run.read(CLEAN)
+        tables = split_and_scale(cleaned, settings).tables()
+        return {**tables, TRAINING: Bucketed.sized_like(cleaned, tables[TRAINING], settings.key)}
+
     run.step("load", lambda: {RAW: read_raw()})
     run.step("clean", lambda: {CLEAN: clean(run.read(RAW), settings)})
-    run.step("split", lambda: split_and_scale(run.read(CLEAN), settings).tables())
+    run.step("split", split)
+
+
+def training_features(
+    run: Namespace, expand: Callable[..., DataFrame], settings: Settings = DEFAULTS
+) -> Bucketed:
+    """Derive a feature table bucketed like the training table, so its wide rows never shuffle."""
+    features = feature_table(run.read(TRAINING), expand, settings)
+    return Bucketed.sized_like(run.read(CLEAN), features, settings.key)
 
 
 def store_model_input(run: Namespace, settings: Settings = DEFAULTS) -> None:
     """Store the training rows with their pairwise products, dropping the table of products."""
 
-    def products() -> dict[str, DataFrame]:
-        return {PRODUCTS: feature_table(run.read(TRAINING), with_products, settings)}
-
     def merge() -> dict[str, DataFrame]:
         return {MODEL_INPUT: merge_features(run.read(TRAINING), run.read(PRODUCTS), settings.key)}
 
-    run.step("products", products)
+    run.step("products", lambda: {PRODUCTS: training_features(run, with_products, settings)})
     run.step("model_input", merge, consumes=[PRODUCTS])
 
 

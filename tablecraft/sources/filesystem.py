@@ -17,6 +17,10 @@ class FileSystem:
         self._path: Any = spark._jvm.org.apache.hadoop.fs.Path
         self._hadoop = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def absolute(self, path: str) -> str:
+        """Return a path as a full URI."""
+        return self._hadoop.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         """Tell whether a file or folder is there."""
         return self._hadoop.exists(self._path(path))

@@ -20,8 +20,8 @@ from tests import brute_force
 
 
 @pytest.fixture(scope="module")
-def cleaned(spark, data_dir):
-    return heart_cleaning.cleaned_exams(spark, data_dir)
+def cleaned(spark, built_dir):
+    return heart_cleaning.cleaned_exams(spark, built_dir)
 
 
 @pytest.fixture(scope="module")
@@ -30,8 +30,8 @@ def exams(cleaned):
 
 
 @pytest.fixture(scope="module")
-def scaled(spark, data_dir):
-    return by_key(wine.scaled_samples(spark, data_dir))
+def scaled(spark, built_dir):
+    return by_key(wine.scaled_samples(spark, built_dir))
 
 
 @pytest.fixture
@@ -57,8 +57,8 @@ def distance_from_linear(features, values):
     return abs(weights[0] + features @ weights[1:] - values).max()
 
 
-def test_logistic_scores_are_those_of_the_exact_fit(spark, data_dir, exams):
-    scored = by_key(heart_models.logistic_scores(spark, data_dir))
+def test_logistic_scores_are_those_of_the_exact_fit(spark, built_dir, exams):
+    scored = by_key(heart_models.logistic_scores(spark, built_dir))
     train = scored.split == "train"
     exact = brute_force.softmax_probabilities(exams[train], scored.target[train], exams, 0.0)[:, 1]
     assert abs(scored.probability - exact).max() < 0.002
@@ -66,8 +66,8 @@ def test_logistic_scores_are_those_of_the_exact_fit(spark, data_dir, exams):
     assert 0.87 < train.mean() < 0.93
 
 
-def test_the_forest_beats_chance_on_held_out_exams(spark, data_dir):
-    scored = by_key(heart_models.forest_scores(spark, data_dir))
+def test_the_forest_beats_chance_on_held_out_exams(spark, built_dir):
+    scored = by_key(heart_models.forest_scores(spark, built_dir))
     assert ((scored.probability > 0.5) == scored.prediction).all()
     assert held_out_accuracy(scored, "target") > 0.7
 
@@ -76,15 +76,15 @@ def test_the_forest_beats_chance_on_held_out_exams(spark, data_dir):
     ("job", "is_linear"),
     [(heart_models.linear_svm_scores, True), (heart_models.rbf_svm_scores, False)],
 )
-def test_support_vector_margins(spark, data_dir, exams, job, is_linear):
-    scored = by_key(job(spark, data_dir))
+def test_support_vector_margins(spark, built_dir, exams, job, is_linear):
+    scored = by_key(job(spark, built_dir))
     assert (distance_from_linear(exams, scored.margin) < 1e-6) == is_linear
     assert ((scored.margin > 0) == scored.prediction).all()
     assert held_out_accuracy(scored, "target") > 0.7
 
 
-def test_each_exam_is_predicted_without_its_own_fold(cleaned, exams):
-    scored = by_key(heart_models.cross_validated_exams(cleaned))
+def test_each_exam_is_predicted_without_its_own_fold(spark, built_dir, exams):
+    scored = by_key(heart_models.held_out_exam_predictions(spark, built_dir))
     shares = (scored.prediction == scored.target).groupby(scored.fold).mean()
     assert np.allclose(scored.fold_accuracy, shares[scored.fold])
     assert np.allclose(scored.cv_accuracy, shares.mean())
@@ -95,8 +95,9 @@ def test_each_exam_is_predicted_without_its_own_fold(cleaned, exams):
         assert (exact.argmax(axis=1) == scored.prediction[own])[clear].all()
 
 
-def test_classifiers_are_compared_on_the_same_test_exams(cleaned, exams):
-    summary, by_class = (df.toPandas() for df in heart_models.compare_classifiers(cleaned))
+def test_classifiers_are_compared_on_the_same_test_exams(spark, cleaned, exams, tmp_path):
+    summary = heart_models.run_comparison(cleaned, str(tmp_path)).toPandas()
+    by_class = spark.read.parquet(str(tmp_path / "class_report")).toPandas()
     outcomes = summary[["true_pos", "false_pos", "true_neg", "false_neg"]]
     assert set(outcomes.sum(axis=1)) == set(summary.n_test) == {math.ceil(len(exams) / 10)}
     assert set(summary.n_train + summary.n_test) == {len(exams)}
@@ -106,14 +107,14 @@ def test_classifiers_are_compared_on_the_same_test_exams(cleaned, exams):
     assert len(macro) == 3 and np.allclose(macro.macro_f1, macro.f1_score)
 
 
-def test_a_failed_selection_resumes_from_stored_tables(spark, data_dir, exams, landed, monkeypatch):
+def test_a_failed_selection_resumes_from_its_tables(spark, built_dir, exams, landed, monkeypatch):
     def stop(*_):
         raise InterruptedError
 
-    run = Namespace.fresh(spark)
+    source, run = landed(heart_exploration.read_exams(spark, built_dir)), Namespace.fresh(spark)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(heart_models, "select_best_model", stop)
-        heart_models.run_model_selection(landed(heart_exploration.read_exams(spark, data_dir)), run)
+        heart_models.run_model_selection(source, run)
     resumed = Namespace(spark, run.folder)
     report = by_key(heart_models.run_model_selection("no longer needed", resumed))
     n_test = math.ceil(len(exams) / 10)
@@ -125,16 +126,16 @@ def test_a_failed_selection_resumes_from_stored_tables(spark, data_dir, exams, l
     assert "prediction" in saved.transform(run.read("merged")).columns
 
 
-def test_both_wine_sets_are_scaled_by_the_training_ranges(spark, data_dir, scaled):
+def test_both_wine_sets_are_scaled_by_the_training_ranges(spark, built_dir, scaled):
     features = scaled.columns[1:-1]
-    raw = by_key(wine.clean_samples(spark, data_dir))[features]
+    raw = by_key(wine.clean_samples(spark, built_dir))[features]
     train = raw[scaled.split == "train"]
     assert len(raw) - len(train) == math.ceil(len(raw) / 5)
     assert np.allclose(scaled[features], (raw - train.min()) / (train.max() - train.min()))
 
 
-def test_quality_classes_are_those_of_the_exact_penalised_fit(spark, data_dir, scaled):
-    scored = by_key(wine_models.quality_classes(spark, data_dir))
+def test_quality_classes_are_those_of_the_exact_penalised_fit(spark, built_dir, scaled):
+    scored = by_key(wine_models.quality_classes(spark, built_dir))
     train, features = scaled.split == "train", scaled.iloc[:, 1:-1]
     exact = brute_force.softmax_probabilities(features[train], scaled.quality[train], features, 1.0)
     assert (scored.split == scaled.split).all()
@@ -142,8 +143,8 @@ def test_quality_classes_are_those_of_the_exact_penalised_fit(spark, data_dir, s
     assert held_out_accuracy(scored, "quality") > 0.5
 
 
-def test_noise_lowers_accuracy_and_the_interval_follows_from_the_trials(spark, data_dir):
-    trials = by_key(wine_models.classifier_under_noise(spark, data_dir))
+def test_noise_lowers_accuracy_and_the_interval_follows_from_the_trials(spark, built_dir):
+    trials = by_key(wine_models.classifier_under_noise(spark, built_dir))
     noisy = trials.accuracy[1:]
     error = noisy.std(ddof=0) / math.sqrt(50)
     assert list(trials.index) == list(range(51))
@@ -152,19 +153,19 @@ def test_noise_lowers_accuracy_and_the_interval_follows_from_the_trials(spark, d
     assert error > 0 and trials.accuracy[0] > max(0.5, trials.ci_high[0])
 
 
-def test_regression_terms_are_those_of_numpy(spark, data_dir):
-    samples = wine.read_samples(spark, data_dir).toPandas().select_dtypes("number").dropna()
+def test_regression_terms_are_those_of_numpy(spark, built_dir):
+    samples = wine.read_samples(spark, built_dir).toPandas().select_dtypes("number").dropna()
     features = samples.iloc[:, 1:-1]
     exact = brute_force.least_squares(features, samples.quality)
-    terms = wine_models.regression_terms(spark, data_dir).toPandas()
+    terms = wine_models.regression_terms(spark, built_dir).toPandas()
     assert list(terms.term) == ["intercept", *features.columns]
     assert np.allclose(terms.coefficient, exact, rtol=1e-7, atol=1e-10)
     assert set(terms.n) == {len(samples)}
     assert np.allclose(terms.r_squared, samples.quality.corr(features @ exact[1:]) ** 2)
 
 
-def test_the_reloaded_regression_predicts_the_test_rows(spark, data_dir, scaled, landed):
-    source = landed(wine.read_samples(spark, data_dir))
+def test_the_reloaded_regression_predicts_the_test_rows(spark, built_dir, scaled, landed):
+    source = landed(wine.read_samples(spark, built_dir))
     result = by_key(wine_models.run_regression(source, Namespace.fresh(spark)))
     train, features = scaled.split == "train", scaled.iloc[:, 1:-1]
     exact = brute_force.least_squares(features[train], scaled.quality[train])
@@ -172,9 +173,9 @@ def test_the_reloaded_regression_predicts_the_test_rows(spark, data_dir, scaled,
     assert np.allclose(result.predicted[~train], exact[0] + features[~train] @ exact[1:])
 
 
-def test_a_chosen_challenger_is_stress_tested(spark, data_dir, scaled, landed):
+def test_a_chosen_challenger_is_stress_tested(spark, built_dir, scaled, landed):
     run, settings = Namespace.fresh(spark), wine.Settings(challenger_tolerance=1.0)
-    source = landed(wine.read_samples(spark, data_dir))
+    source = landed(wine.read_samples(spark, built_dir))
     report = by_key(wine_models.run_feature_challenge(source, run, settings))
     scores = report.validation_accuracy
     winner = "max" if scores["max"] > scores["product"] else "product"
@@ -184,18 +185,18 @@ def test_a_chosen_challenger_is_stress_tested(spark, data_dir, scaled, landed):
     assert not {wine.MAXIMA, wine.PRODUCTS} & set(run.tables())
 
 
-def test_nothing_is_tested_when_production_stays(spark, tiny_data_dir, landed):
+def test_nothing_is_tested_when_production_stays(spark, built_dir, landed):
     settings = wine.Settings(challenger_tolerance=-1.0, contest_iterations=3)
-    source = landed(wine.read_samples(spark, tiny_data_dir))
+    source = landed(wine.read_samples(spark, built_dir))
     report = by_key(wine_models.run_feature_challenge(source, Namespace.fresh(spark), settings))
     assert list(report.index[report.chosen]) == ["production"]
     assert report[["test_accuracy", "noisy_accuracy"]].isna().all(axis=None)
 
 
-def test_the_survival_model_scores_only_held_out_passengers(spark, data_dir, landed):
-    source = landed(passengers.read_passengers(spark, data_dir))
+def test_the_survival_model_scores_only_held_out_passengers(spark, built_dir, landed):
+    source = landed(passengers.read_passengers(spark, built_dir))
     scored = by_key(passengers.run_survival_model(spark, source))
-    split = by_key(passengers.random_holdout(spark, data_dir)).split
+    split = by_key(passengers.random_holdout(spark, built_dir)).split
     test = scored.dropna()
     assert (scored.split == split[scored.index]).all()
     assert list(test.index) == list(scored.index[scored.split == "test"])
@@ -203,8 +204,8 @@ def test_the_survival_model_scores_only_held_out_passengers(spark, data_dir, lan
     assert scored.test_auc.min() > 0.7
 
 
-def test_the_grid_reports_every_forest_and_tests_the_best(spark, tiny_data_dir):
-    grid = passengers.forest_grid(spark, tiny_data_dir).toPandas()
+def test_the_grid_reports_every_forest_and_tests_the_best(spark, built_dir):
+    grid = passengers.forest_grid(spark, built_dir).toPandas()
     assert len(grid.groupby(["max_depth", "num_trees"])) == 10
     assert list(grid.index[grid.chosen]) == list(grid.dropna().index) == [grid.cv_auc.idxmax()]
     assert grid.cv_auc.max() > 0.65
