@@ -11,6 +11,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablecraft.ml.models import save_model
 from tablecraft.ml.robustness import NoiseTest
 from tablecraft.operators.outliers import OutlierRule
 from tablecraft.plans import (
@@ -31,7 +32,7 @@ from tablecraft.plans import (
 from tablecraft.session import build_session
 from tablecraft.sources.catalog import Namespace
 from tablecraft.sources.database import Database
-from tablecraft.sources.files import read_whole_files
+from tablecraft.sources.files import read_csv, read_whole_files
 from tablecraft.streaming import jobs
 from tablecraft.streaming.inbox import Inbox
 
@@ -123,10 +124,15 @@ def wine_challenge(
     return wine_models.run_feature_challenge(source, _run(spark, folder, resume), settings)
 
 
+def wine_fit(spark: SparkSession, source: str, model: str) -> None:
+    """Fit quality to the raw measures of wine CSV and save the model for stream-wine."""
+    save_model(wine_models.fit_regression(read_csv(spark, source, infer_types=True)), model)
+
+
 def stream_wine(
     spark: SparkSession, source: str, folder: str, model: str, interval: str = ""
 ) -> None:
-    """Score arriving wine samples with a saved model."""
+    """Score arriving wine samples with a model that wine-fit saved."""
     inbox = Inbox(source, f"{folder}/_progress", interval=interval)
     jobs.score_wine(spark, inbox, folder, model).awaitTermination()
 
@@ -170,6 +176,7 @@ JOBS: dict[str, Callable[..., DataFrame | None]] = {
     "category-orders": category_orders,
     "wine-regression": wine_regression,
     "wine-challenge": wine_challenge,
+    "wine-fit": wine_fit,
     "passenger-survival": passengers.run_survival_model,
     "stream-games": _stream(jobs.ingest_games),
     "stream-orders": _stream(jobs.upsert_orders),

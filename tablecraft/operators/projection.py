@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablecraft.functions.columns import column, quoted, text_columns
+from tablecraft.functions.numeric import FLOAT_PATTERN, not_nan
+
+# How common tools write a missing or an infinite number in a text file.
+NUMBER_WORDS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None", "inf", "-inf")
+GLANCE_ROWS = 1000
 
 
 def select_positions(df: DataFrame, positions: Sequence[int]) -> DataFrame:
@@ -36,6 +41,21 @@ def cast_columns(df: DataFrame, types: Mapping[str, T.DataType]) -> DataFrame:
     return df.withColumns({name: _cast(df, name, kind) for name, kind in types.items()})
 
 
+def recover_numbers(df: DataFrame) -> DataFrame:
+    """Make a double of each text column that holds only numbers and words such as "NA" or "nan".
+
+    Spark's type inference leaves a whole column as text over one such word. Real text nearly
+    always shows within the first rows, so only the columns still in doubt are scanned in full.
+    """
+    is_text = {name: _is_text(column(name)) for name in text_columns(df)}
+    glance = df.select(*is_text.values()).take(GLANCE_ROWS) if is_text else []
+    names = [name for place, name in enumerate(is_text) if not any(row[place] for row in glance)]
+    if names:
+        has_text = df.agg(*[F.bool_or(is_text[name]) for name in names]).first()
+        names = [name for name, found in zip(names, has_text) if not found]
+    return df.withColumns({name: not_nan(column(name).try_cast("double")) for name in names})
+
+
 def conform(df: DataFrame, schema: T.StructType, allow_absent: bool = False) -> DataFrame:
     """Select the schema's columns by name and cast them as ``cast_columns`` does."""
     absent = set(schema.names) - set(df.columns)
@@ -62,6 +82,10 @@ def unpivot_columns(df: DataFrame, columns: Sequence[str], keep: Sequence[str] =
     return df.unpivot(list(map(quoted, keep)), list(map(quoted, columns)), "column_name", "value")
 
 
+def _is_text(value: Column) -> Column:
+    return ~(value.rlike(FLOAT_PATTERN) | value.isin(*NUMBER_WORDS))
+
+
 def _cast(df: DataFrame, name: str, kind: T.DataType) -> Column:
     value, current = column(name), df.schema[name].dataType
     if current == kind:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablecraft.functions.columns import column, quoted, text_columns
-from tablecraft.operators.projection import conform, strip_quotes_from_names
+from tablecraft.operators.projection import conform, recover_numbers, strip_quotes_from_names
 from tablecraft.sources.filesystem import FileSystem
 from tablecraft.sources.tables import as_struct
 
@@ -21,6 +21,9 @@ CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingW
 # With a null marker that no value uses, an empty field is null but a quoted "" stays text.
 UNUSED_NULL_MARKER = "\N{SYMBOL FOR NULL}null\N{SYMBOL FOR NULL}"
 
+# Many tools write a whole number in a column with gaps as "63.0", which Spark's parser refuses.
+PARSED_AS = {T.IntegerType(): T.DoubleType(), T.LongType(): T.StringType()}
+
 SUCCESS_MARKER_SETTING = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
@@ -37,7 +40,7 @@ def read_csv(
 
     Set ``multi_line`` if quoted values may hold line ends; each file is then read by one task.
     """
-    return spark.read.csv(
+    rows = spark.read.csv(
         path,
         schema=schema,
         header=header,
@@ -47,6 +50,7 @@ def read_csv(
         nullValue=UNUSED_NULL_MARKER,
         **CSV_DIALECT,
     )
+    return recover_numbers(rows) if infer_types else rows
 
 
 def read_csv_columns(
@@ -61,23 +65,20 @@ def read_csv_columns(
 
     Columns are text unless ``types`` gives them a type.
     """
-    text = read_csv(spark, path, multi_line=multi_line)
-    if absent := set(names) - set(text.columns):
+    header = read_csv(spark, path, multi_line=multi_line).columns
+    if absent := set(names) - set(header):
         raise ValueError(f"{path} has no column {sorted(absent)}")
-    fields = [
-        f"{quoted(name)} {(types or {}).get(name, 'string')}"
-        for name in text.columns
-        if name in names
-    ]
-    return conform(text, as_struct(", ".join(fields)))
+    kinds = {name: (types or {}).get(name, "string") for name in header if name in names}
+    schema = as_struct(", ".join(f"{quoted(name)} {kind}" for name, kind in kinds.items()))
+    return _read_under_header(spark, path, header, schema, multi_line)
 
 
 def read_csv_by_name(
     spark: SparkSession, path: str, schema: T.StructType | str, *, multi_line: bool = False
 ) -> DataFrame:
     """Read the schema's columns from header CSV, wherever they stand; bad values become null."""
-    text = strip_quotes_from_names(read_csv(spark, path, multi_line=multi_line))
-    return conform(text, as_struct(schema))
+    header = read_csv(spark, path, multi_line=multi_line).columns
+    return _read_under_header(spark, path, header, as_struct(schema), multi_line)
 
 
 def read_json(
@@ -173,5 +174,14 @@ def write_lines(
     df.select(line).write.mode(_mode(replace)).text(path)
 
 
+def _read_under_header(
+    spark: SparkSession, path: str, header: Sequence[str], schema: T.StructType, multi_line: bool
+) -> DataFrame:
+    kinds = {field.name: PARSED_AS.get(field.dataType, field.dataType) for field in schema}
+    layout = [T.StructField(name, kinds.get(name.strip('"'), T.StringType())) for name in header]
+    rows = read_csv(spark, path, T.StructType(layout), multi_line=multi_line)
+    return conform(strip_quotes_from_names(rows), schema)
+
+
 def _mode(replace: bool) -> str:
     return "overwrite" if replace else "errorifexists"

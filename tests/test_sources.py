@@ -56,6 +56,20 @@ def test_named_columns_come_in_file_order_and_once(spark, files):
         io.read_csv_columns(spark, folder, ["d"])
 
 
+def test_words_for_a_missing_number_do_not_turn_a_column_into_text(spark, files):
+    lines = ["whole,real,late_text,empty", "1,nan,NA,", *["2,-inf,5,"] * 1500, "3,NA,x,"]
+    found = io.read_csv(spark, files({"a.csv": "\n".join(lines)}), infer_types=True)
+    assert [kind for _, kind in found.dtypes] == ["int", "double", "string", "double"]
+    expected = [(1, None, "NA", None), (2, -math.inf, "5", None), (3, None, "x", None)]
+    assert_rows(found.distinct(), expected)
+
+
+def test_declared_columns_survive_quoted_names_and_bad_neighbours(spark, files):
+    folder = files({"a.csv": f'"""age""",x,id\n63.0,bad,{2**60 + 1}\nold,1.5,2.0\n'})
+    found = io.read_csv_by_name(spark, folder, "id bigint, age int, x double")
+    assert_rows(found, [(2**60 + 1, 63, None), (2, None, 1.5)])
+
+
 def test_a_single_csv_file_holds_all_rows(spark, tmp_path):
     io.write_single_csv(spark.range(5), str(tmp_path / "all.csv"))
     header, *lines = (tmp_path / "all.csv").read_text().split()
