@@ -95,9 +95,10 @@ def least_squares(label: str) -> Estimator:
     return LinearRegression(labelCol=label, solver="normal", maxIter=1000, tol=1e-14)
 
 
-def save_model(model: PipelineModel, path: str) -> None:
-    """Save a fitted model, replacing an earlier one."""
-    model.write().overwrite().save(path)
+def save_model(model: PipelineModel, path: str, *, replace: bool = False) -> None:
+    """Save a fitted model; an existing one is an error unless ``replace`` is set."""
+    writer = model.write()
+    (writer.overwrite() if replace else writer).save(path)
 
 
 def load_model(path: str) -> PipelineModel:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablecraft.functions.columns import column, quoted
 from tablecraft.functions.numeric import finite
-from tablecraft.sources.tables import literal_table
+from tablecraft.literals import literal_table
 
 Pair = tuple[str, str]
 

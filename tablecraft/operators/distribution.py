@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from tablecraft.functions.columns import numeric_columns, quoted
 from tablecraft.functions.numeric import finite
+from tablecraft.literals import literal_table
 from tablecraft.operators.joins import join_on_groups
 from tablecraft.operators.ordering import running_totals
 from tablecraft.operators.profile import cell_counts
-from tablecraft.sources.tables import literal_table
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 WHISKER_REACH = 1.5

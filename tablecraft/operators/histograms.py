@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tablecraft.functions.columns import column
 from tablecraft.functions.numeric import finite
+from tablecraft.literals import literal_table
 from tablecraft.operators.correlation import pearson
-from tablecraft.sources.tables import literal_table
 
 
 class Series(NamedTuple):

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tablecraft.functions.columns import number_sql
 from tablecraft.functions.numeric import not_nan
-from tablecraft.sources.tables import literal_table
+from tablecraft.literals import literal_table
 
 # Two measurements of the same rows differ by this much, as partial sums merge in any order.
 SUMMATION_NOISE = 1e-12

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.functions.columns import column, is_missing, present, quoted, text_columns
+from tablecraft.literals import literal_table
 from tablecraft.operators.cleaning import is_complete
 from tablecraft.operators.ordering import first_rows, row_numbers_by_group
-from tablecraft.sources.tables import literal_table
 
 
 def shapes(tables: Mapping[str, DataFrame]) -> DataFrame:

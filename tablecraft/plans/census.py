@@ -12,6 +12,7 @@ from tablecraft.execution import run_together, spread
 from tablecraft.functions.columns import computed_once, integer_columns
 from tablecraft.functions.numeric import parse_whole_part
 from tablecraft.functions.text import empty_as_null
+from tablecraft.literals import as_struct, literal_table
 from tablecraft.operators.cleaning import drop_incomplete
 from tablecraft.operators.distribution import describe
 from tablecraft.operators.features import with_products
@@ -19,7 +20,7 @@ from tablecraft.operators.joins import full_join_small
 from tablecraft.operators.profile import mean_by_group, missing_profile
 from tablecraft.operators.projection import trim_text
 from tablecraft.sources.files import read_lines, write_csv, write_parquet
-from tablecraft.sources.tables import as_struct, literal_table, load_table
+from tablecraft.sources.tables import load_table
 from tablecraft.workspace import new_folder, stage
 
 CENSUS_SCHEMA = """
@@ -104,7 +105,7 @@ def run_preparation(spark: SparkSession, source: str, folder: str) -> DataFrame:
 
 def run_bias_check(records: DataFrame, folder: str, status: str = INSPECTED_STATUS) -> DataFrame:
     """Compare capital gain between statuses, and store one status's records for a closer look."""
-    write_parquet(with_status(records, status), folder, replace=True)
+    write_parquet(with_status(records, status), f"{folder}/inspected", replace=True)
     return gain_by_status(records)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tablecraft.execution import run_together
 from tablecraft.functions.columns import numeric_columns, text_columns
+from tablecraft.literals import literal_table
 from tablecraft.ml import models
 from tablecraft.ml.evaluation import area_under_roc
 from tablecraft.ml.featurizer import Featurizer, FeaturizerModel
@@ -25,7 +26,7 @@ from tablecraft.operators.imputation import fill_gaps, means, text_modes
 from tablecraft.operators.profile import distinct_counts
 from tablecraft.operators.sampling import TEST, TRAIN, random_folds, split_random
 from tablecraft.sources.files import read_csv
-from tablecraft.sources.tables import literal_table, load_table
+from tablecraft.sources.tables import load_table
 from tablecraft.workspace import checkpoint, new_folder
 
 log = logging.getLogger(__name__)

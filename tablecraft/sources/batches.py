@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tablecraft.functions.columns import quoted
+from tablecraft.literals import as_struct, literal_table
 from tablecraft.sources.filesystem import FileSystem
-from tablecraft.sources.tables import as_struct, literal_table
 
 COMMIT_MARKER = "_COMMITTED"
 

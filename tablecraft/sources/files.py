@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablecraft.functions.columns import column, quoted, text_columns
+from tablecraft.literals import as_struct
 from tablecraft.operators.projection import conform, recover_numbers, strip_quotes_from_names
 from tablecraft.sources.filesystem import FileSystem
-from tablecraft.sources.tables import as_struct
 
 # Standard CSV: inner quotes are doubled and spaces belong to the value.
 CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}

@@ -8,20 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablecraft.execution import estimated_bytes
 from tablecraft.functions.columns import column, quoted
+from tablecraft.literals import as_struct
 from tablecraft.operators.keys import Keep, one_per_key
 from tablecraft.sources.batches import Batch, BatchTable
-from tablecraft.sources.tables import as_struct
 
 SNAPSHOT, CHANGES = "snapshot", "changes"
+COMPACT_AT_SHARE = 0.25
 
 
 class KeyedTable:
     """Holds, for each key, the row that comes last (or first) by ``order`` among all written.
 
-    An upsert writes only its own batch, so its cost does not grow with the table; readers combine
-    the last snapshot with the changes since. After ``max_changes`` batches a new snapshot is made.
-    Since the winner depends on ``order`` alone, late and replayed batches are harmless.
+    An upsert writes only its own batch, and readers combine the last snapshot with the changes
+    since. Every ``check_every`` batches, a new snapshot is made if the changes have grown to a
+    quarter of the old one, so rewriting stays in proportion to what was written. Since the winner
+    depends on ``order`` alone, late and replayed batches are harmless.
     """
 
     def __init__(
@@ -32,11 +35,11 @@ class KeyedTable:
         keys: Sequence[str],
         order: Sequence[str],
         keep: Keep = "last",
-        max_changes: int = 16,
+        check_every: int = 16,
     ) -> None:
         self._table = BatchTable(spark, folder, schema)
         self._keys, self._order, self._keep = keys, order, keep
-        self._max_changes = max_changes
+        self._check_every = check_every
 
     def read(self) -> DataFrame:
         """Return the current row of every key. A filter on the keys reaches the file scan."""
@@ -47,7 +50,9 @@ class KeyedTable:
     def upsert(self, rows: DataFrame) -> None:
         """Merge a batch into the table, creating the table if it is absent."""
         self._add(self._winners(rows), CHANGES)
-        if len(self._live()) > self._max_changes:
+        base, *changes = self._live()
+        is_due = changes and len(changes) % self._check_every == 0
+        if is_due and self._size(changes) >= COMPACT_AT_SHARE * self._size([base]):
             self.compact()
 
     def replace(self, rows: DataFrame) -> None:
@@ -69,6 +74,9 @@ class KeyedTable:
         snapshots = [index for index, batch in enumerate(batches) if batch.kind == SNAPSHOT]
         return batches[max(snapshots, default=0) :]
 
+    def _size(self, batches: Sequence[Batch]) -> int:
+        return estimated_bytes(self._table.read(batches))
+
     def _winners(self, rows: DataFrame) -> DataFrame:
         return one_per_key(rows, self._keys, self._order, self._keep)
 

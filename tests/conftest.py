@@ -8,8 +8,8 @@ from pathlib import Path
 
 import pytest
 
+from tablecraft.literals import literal_table
 from tablecraft.session import local_session, overridden
-from tablecraft.sources.tables import literal_table
 from tests import built_tables
 
 pytest.register_assert_rewrite("tests.comparison")

@@ -143,7 +143,7 @@ def test_a_batch_that_was_not_committed_is_never_read(spark, tmp_path):
 
 def test_a_keyed_table_ignores_late_and_replayed_rows_and_compacts(spark, table, tmp_path):
     schema = "k string, v string, version int"
-    store = KeyedTable(spark, str(tmp_path), schema, ["k"], ["version"], max_changes=2)
+    store = KeyedTable(spark, str(tmp_path), schema, ["k"], ["version"], check_every=2)
     first, late = [("a", None, 5), ("b", "x", 1)], [("a", "late", 4), (None, "y", 1)]
     expected = [("a", None, 5), ("b", "x", 1), (None, "y", 1)]
     store.upsert(table(first, schema))
@@ -157,6 +157,15 @@ def test_a_keyed_table_ignores_late_and_replayed_rows_and_compacts(spark, table,
     assert_rows(store.read(), expected)
 
 
+def test_a_few_changes_do_not_rewrite_a_large_keyed_table(spark, tmp_path):
+    schema = "id bigint, version bigint"
+    store = KeyedTable(spark, str(tmp_path), schema, ["id"], ["version"], check_every=1)
+    store.upsert(spark.range(50_000).withColumn("version", F.xxhash64("id")))
+    store.upsert(spark.range(1).withColumn("version", F.lit(2**63 - 1)))
+    assert store.superseded() == []
+    assert_rows(store.read().where("id = 0"), [(0, 2**63 - 1)])
+
+
 def test_one_group_is_read_without_opening_the_others(spark, table, tmp_path):
     rows = [(text, place) for place, text in enumerate([*TEXTS, "long" * 200])]
     copy = GroupedCopy(spark, str(tmp_path), "g string, place int", "g", ["place"])
