@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Compute a costly value once for an expression that uses it several times."""
+    return F.transform(F.array(value), body)[0]
+
+
 def json_object(text: Column, schema: str) -> Column:
     """Parse text that is exactly one JSON object as the struct type ``schema``, else give null.
 
@@ -16,8 +23,7 @@ def json_object(text: Column, schema: str) -> Column:
     """
     as_list = F.concat(F.lit("["), text, F.lit(",null]"))
     listed = F.from_json(as_list, f"array<{schema}>", STRICT_JSON)
-    # Passing the list through a lambda keeps the optimizer from parsing the text once per use.
-    return F.transform(F.array(listed), lambda found: F.when(F.size(found) == 2, found[0]))[0]
+    return let(listed, lambda found: F.when(F.size(found) == 2, found[0]))
 
 
 def size_or_zero(collection: Column) -> Column:
@@ -41,7 +47,7 @@ def map_of_last(entries: Column) -> Column:
         return F.map_from_entries(F.when(unique, keyed).otherwise(F.filter(keyed, is_last)))
 
     keyed = F.filter(F.coalesce(entries, F.array()), lambda entry: entry["key"].isNotNull())
-    return F.transform(F.array(keyed), last_per_key)[0]
+    return let(keyed, last_per_key)
 
 
 def entry_of_either(key: Column, preferred: Column, other: Column) -> Column:

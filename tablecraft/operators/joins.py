@@ -7,8 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablecraft.execution import estimated_bytes
 from tablecraft.functions.columns import column, quoted
 
+SMALL_LOOKUP_BYTES = 2**20
+
 # A key is hot if it holds more than one row in this many, so fewer than this many keys are hot.
 HOT_SHARE = 1000
 
@@ -29,12 +32,14 @@ def merge_features(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 
 
 def full_join_small(df: DataFrame, small: DataFrame, key: str, small_key: str) -> DataFrame:
-    """Full outer join to a lookup of known small size, keeping both key columns.
+    """Full outer join to a lookup table, keeping both key columns.
 
-    Spark cannot broadcast a full join and would shuffle ``df`` by its few, crowded key values.
-    This gives the same rows from a broadcast left join plus the entries that matched nothing.
+    Spark cannot broadcast a full join and would shuffle ``df`` by its few, crowded key values. If
+    the lookup is small, the same rows come from a broadcast left join plus the unused entries.
     """
     matches = column(key) == column(small_key)
+    if estimated_bytes(small) > SMALL_LOOKUP_BYTES:
+        return df.join(small, matches, "full")
     used = df.join(F.broadcast(small), matches, "left_semi").select(quoted(key)).distinct()
     unused = small.join(F.broadcast(used), matches, "left_anti")
     enriched = df.join(F.broadcast(small), matches, "left")

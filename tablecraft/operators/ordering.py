@@ -65,13 +65,15 @@ def running_totals(
     groups = [quoted(name) for name in by]
     ranges = df.repartitionByRange(*groups, *order)
     sliced = checkpoint(ranges.withColumn(SLICE, F.spark_partition_id()))
-    local = sliced.withColumns(_window_sums(weights, [SLICE, *groups], order))
-    if sliced.rdd.getNumPartitions() <= 1:
-        return local.drop(SLICE)
+    sums = _window_sums(weights, [SLICE, *groups], order)
+    slices = sliced.rdd.getNumPartitions()
+    if slices <= 1:
+        return sliced.withColumns(sums).drop(SLICE)
 
+    # Left to itself, the window would hash the slices and put several in one task.
+    local = sliced.repartitionById(slices, F.col(SLICE)).withColumns(sums)
     # Only groups that cross a slice boundary carry anything over: two rows per slice at most.
     carried = join_on_groups(local, F.broadcast(_carry(sliced, by, weights)), [SLICE, *by], "left")
-    sums = [f"{weight}_{part}" for weight in weights for part in ("before", "total")]
     return carried.withColumns(
         {name: column(name) + F.coalesce(F.col("_carry")[name], F.lit(0)) for name in sums}
     ).drop(SLICE, "_carry")

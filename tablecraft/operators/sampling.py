@@ -9,36 +9,24 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping
 from fractions import Fraction
+from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablecraft.execution import collect_bounded
 from tablecraft.functions.columns import column
 from tablecraft.functions.draws import row_bits, uniform
+from tablecraft.operators.cutoffs import Cutoff, find_class_cutoffs, find_cutoff
 from tablecraft.operators.ordering import row_numbers_by_group
 from tablecraft.workspace import checkpoint
 
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
 
-# Each counting pass settles twelve more of a draw's 64 bits.
-PASS_SHIFTS = (52, 40, 28, 16, 4, 0)
-CELLS_PER_PASS = 2**12
-MAX_CLASSES = 256
-
 # Standard deviations by which the first, rough stage of an exact sample overshoots its size.
 SAMPLE_MARGIN = 8
 
 
-class Cutoff(NamedTuple):
-    """Of a class's ``rows``, exactly ``quota`` have a draw of at most ``bits``."""
-
-    rows: int
-    quota: int
-    bits: int | None
-
-
 class Split(NamedTuple):
     """Rows with their ``split`` column, and the number of rows under each of its values."""
 
@@ -66,13 +54,13 @@ def sample_exact(df: DataFrame, size: int, seed: int) -> DataFrame:
     total = df.count()
     if total <= size:
         return df
-    fraction = min(1.0, (math.sqrt(size) + SAMPLE_MARGIN) ** 2 / total)
+    fraction = min(1.0, (size + SAMPLE_MARGIN * (math.sqrt(size) + 2)) / total)
     draw = F.xxhash64(F.lit(seed), F.monotonically_increasing_id())
     rough = checkpoint(df.sample(fraction=fraction, seed=seed).withColumn("_draw", draw))
-    cutoff = _cutoff(rough, F.col("_draw"), lambda rows: min(rows, size))
+    cutoff = find_cutoff(rough, F.col("_draw"), partial(min, size))
     if cutoff.quota < size:
         return sample_exact(df, size, seed + 1)
-    return rough.where(_within(F.col("_draw"), cutoff)).drop("_draw")
+    return rough.where(cutoff.includes(F.col("_draw"))).drop("_draw")
 
 
 def split_random(df: DataFrame, key: str, test_share: float, seed: int) -> DataFrame:
@@ -89,10 +77,10 @@ def split_exact(df: DataFrame, key: str, shares: Mapping[str, float], seed: int)
     left, labels, sizes = df, [], {}
     for name, share in shares.items():
         bits = row_bits(df, key, seed, name)
-        cutoff = _cutoff(left, bits, lambda rows, share=share: share_of(rows, share))
+        cutoff = find_cutoff(left, bits, partial(share_of, share=share))
         sizes |= {name: cutoff.quota, TRAIN: cutoff.rows - cutoff.quota}
-        labels.append(F.when(_within(bits, cutoff), name))
-        left = left.where(~_within(bits, cutoff))
+        labels.append(F.when(cutoff.includes(bits), name))
+        left = left.where(~cutoff.includes(bits))
     return Split(df.withColumn("split", F.coalesce(*labels, F.lit(TRAIN))), sizes)
 
 
@@ -102,13 +90,14 @@ def split_stratified(df: DataFrame, key: str, label: str, test_share: float, see
     Rows also get ``class_test_rows``, their class's quota by the largest remainder method.
     """
     labelled, bits = df.where(column(label).isNotNull()), row_bits(df, key, seed, TEST)
-    cutoffs = _cutoffs(labelled, column(label), bits, lambda sizes: class_quotas(sizes, test_share))
+    quotas_of = partial(class_quotas, share=test_share)
+    cutoffs = find_class_cutoffs(labelled, column(label), bits, quotas_of)
 
     def per_class(value: Callable[[Cutoff], Column | int], default: object) -> Column:
         cases = [F.when(column(label) == name, value(one)) for name, one in cutoffs.items()]
         return F.coalesce(*cases, F.lit(default))
 
-    is_test = per_class(lambda cutoff: _within(bits, cutoff), False)
+    is_test = per_class(lambda cutoff: cutoff.includes(bits), False)
     rows = labelled.withColumns(
         {
             "split": F.when(is_test, TEST).otherwise(TRAIN),
@@ -145,53 +134,3 @@ def class_quotas(sizes: Mapping[Any, int], share: float) -> dict[Any, int]:
     for name in by_remainder[: places - sum(quotas.values())]:
         quotas[name] += 1
     return quotas
-
-
-def _within(bits: Column, cutoff: Cutoff) -> Column:
-    return F.lit(False) if cutoff.bits is None else bits <= cutoff.bits
-
-
-def _cutoff(df: DataFrame, bits: Column, quota_of: Callable[[int], int]) -> Cutoff:
-    def quotas_of(sizes: dict[str, int]) -> dict[str, int]:
-        return {name: quota_of(rows) for name, rows in sizes.items()}
-
-    found = _cutoffs(df, F.lit("all"), bits, quotas_of)
-    return found.get("all", Cutoff(0, 0, None))
-
-
-def _cutoffs(
-    df: DataFrame, label: Column, bits: Column, quotas_of: Callable[[dict], dict]
-) -> dict[Any, Cutoff]:
-    """Find each class's cut-off by counting draws in ever finer cells around it."""
-    draws = df.select(label.alias("label"), bits.alias("bits"))
-    cells = _count_cells(draws, PASS_SHIFTS[0])
-    sizes = {name: sum(count for _, count in own) for name, own in cells.items()}
-    cutoffs = {name: Cutoff(sizes[name], quota, None) for name, quota in quotas_of(sizes).items()}
-    wanted = {name: cutoff.quota for name, cutoff in cutoffs.items() if cutoff.quota}
-
-    for shift, finer_shift in zip(PASS_SHIFTS, (*PASS_SHIFTS[1:], None)):
-        undecided = F.lit(False)
-        for name in list(wanted):
-            for cell, count in cells[name]:
-                if count >= wanted[name]:
-                    break
-                wanted[name] -= count
-            if count == wanted[name]:
-                cutoffs[name] = cutoffs[name]._replace(bits=((cell + 1) << shift) - 1)
-                del wanted[name]
-            else:
-                undecided |= (F.col("label") == name) & (F.shiftright("bits", shift) == cell)
-        if not wanted:
-            return cutoffs
-        if finer_shift is not None:
-            cells = _count_cells(draws.where(undecided), finer_shift)
-    raise ValueError("an exact split needs a key without repeats")
-
-
-def _count_cells(draws: DataFrame, shift: int) -> dict[Any, list[tuple[int, int]]]:
-    counts = draws.groupBy("label", F.shiftright("bits", shift).alias("cell")).count()
-    limit = MAX_CLASSES * CELLS_PER_PASS
-    cells: dict[Any, list[tuple[int, int]]] = {}
-    for name, cell, count in collect_bounded(counts, limit, f"cells, from {MAX_CLASSES} classes"):
-        cells.setdefault(name, []).append((cell, count))
-    return {name: sorted(own) for name, own in cells.items()}
