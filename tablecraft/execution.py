@@ -23,15 +23,15 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def spread(df: DataFrame, tasks: int | None = None) -> DataFrame:
-    """Deal a small input out to ``tasks``, by default one per core, before costly per-row work.
+def spread(df: DataFrame) -> DataFrame:
+    """Deal a small input out to as many as one task per core before costly per-row work.
 
     An input whose estimated size already gives it that many tasks is not shuffled.
     """
     if df.isStreaming:
         return df
     size, cores = estimated_bytes(df), df.sparkSession.sparkContext.defaultParallelism
-    wanted = min(tasks or cores, size // SPREAD_BYTES_PER_TASK)
+    wanted = min(cores, size // SPREAD_BYTES_PER_TASK)
     return df.repartition(wanted) if wanted > max(size // SCAN_BYTES_PER_TASK, 1) else df
 
 
@@ -43,8 +43,10 @@ def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def run_together(
+    spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = CONCURRENT_JOBS
+) -> list[T]:
     """Submit independent Spark actions at the same time and return their results in order."""
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -34,13 +34,19 @@ def training_rows(df: DataFrame) -> DataFrame:
     Fits pass over their input many times, and a forest draws its bags by row position. This
     spares them the work upstream and keeps a fit consistent after losing an executor.
     """
-    rows = checkpoint(spread(df, SMALL_FIT_TASKS))
+    rows = checkpoint(spread(df))
     count = rows.count()
     if not count:
         raise ValueError("there are no usable rows to train on")
     return rows.coalesce(SMALL_FIT_TASKS) if count <= SMALL_FIT_ROWS else rows
 
 
+def binary_labelled(df: DataFrame, label: str) -> DataFrame:
+    """Keep the rows labelled 0 or 1, and say so in the schema so that no fit has to find out."""
+    two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+    return df.where(column(label).isin(0, 1)).withMetadata(label, two_classes)
+
+
 def assemble(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Replace numeric columns by one ``features`` vector, for several fits to share."""
     return _assembler(features).transform(df).drop(*features)

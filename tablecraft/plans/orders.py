@@ -16,7 +16,7 @@ from tablecraft.sources.batches import BatchTable
 from tablecraft.sources.files import read_csv_by_name
 from tablecraft.sources.keyed import GroupedCopy, KeyedTable
 from tablecraft.sources.tables import load_table
-from tablecraft.workspace import new_folder, stage
+from tablecraft.workspace import new_folder
 
 KEYS = ("customer_id", "order_id")
 ORDER_COLUMNS = (*KEYS, "order_date", "total_amount", "product_category", "quantity")
@@ -52,10 +52,10 @@ class OrderStore:
         """Let a batch's orders replace the stored ones, and tell each order's ``action``.
 
         Unlike in ``put``, the batch wins whatever the stored ``write_id`` is. The old store is
-        served until the merged one is complete.
+        served until the merged one is complete. The actions are computed only if they are read.
         """
         batch = one_per_key(_accepted(writes), KEYS, [VERSION], "last")
-        merged = stage(merge_by_key(self.orders(), batch, KEYS), "merged-orders")
+        merged = merge_by_key(self.orders(), batch, KEYS)
         steps = [partial(self._orders.replace, merged), partial(self._set_aside, writes)]
         run_together(self._spark, steps)
         return merged.drop(VERSION)

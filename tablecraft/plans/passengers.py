@@ -59,7 +59,7 @@ def read_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labelled(passengers: DataFrame) -> DataFrame:
     """Keep the passengers whose fate is known."""
-    return passengers.where(F.col(LABEL).isin(0, 1))
+    return models.binary_labelled(passengers, LABEL)
 
 
 def tune_forest(

@@ -30,7 +30,9 @@ GROUP BY name, q1, median, q3
 
 def without_nan(relation: str, columns: str) -> str:
     """Select a relation with the space-separated columns as doubles whose NaN is null."""
-    values = [f"if(isnan({name}), NULL, {name}::DOUBLE) AS {name}" for name in columns.split()]
+    # DuckDB folds isnan to false for a Parquet column whose statistics leave NaN out.
+    value = "if({0}::VARCHAR LIKE '%nan', NULL, {0}::DOUBLE) AS {0}"
+    values = map(value.format, columns.split())
     return f"SELECT * REPLACE ({', '.join(values)}) FROM {relation}"
 
 

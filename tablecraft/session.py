@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+# The JVM only interprets a longer method, so a wide projection is faster when Spark splits it up.
+METHOD_LIMIT_SETTING, LONGEST_COMPILED_METHOD = "spark.sql.codegen.hugeMethodLimit", "8000"
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # The JVM never compiles a longer method, so wide projections are faster when split up.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    METHOD_LIMIT_SETTING: LONGEST_COMPILED_METHOD,
     # One job here generates more classes than the hundred that Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every column expression makes wide plans five times slower to build.
@@ -49,3 +51,8 @@ def overridden(spark: SparkSession, setting: str, value: str | int | bool) -> It
         yield
     finally:
         spark.conf.set(setting, before)
+
+
+def wide_projections(spark: SparkSession) -> AbstractContextManager[None]:
+    """Keep wide projections compiled within a block, also in a session built elsewhere."""
+    return overridden(spark, METHOD_LIMIT_SETTING, LONGEST_COMPILED_METHOD)

@@ -9,7 +9,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tablecraft.functions.columns import quoted
 from tablecraft.literals import as_struct, literal_table
 from tablecraft.sources.filesystem import FileSystem
 
@@ -55,8 +54,7 @@ class BatchTable:
     ) -> Batch:
         """Write the table's columns of ``df`` as a batch and commit it."""
         path = f"{self.folder}/{number:08d}-{kind}-{uuid.uuid4().hex}"
-        rows = df.select(*map(quoted, self.schema.names))
-        rows.write.parquet(path, partitionBy=list(partition_by) or None)
+        df.to(self.schema).write.parquet(path, partitionBy=list(partition_by) or None)
         self._files.touch(f"{path}/{COMMIT_MARKER}")
         return Batch(number, kind, path)
 

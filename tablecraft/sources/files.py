@@ -107,8 +107,12 @@ def read_lines(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     """Read each file as one ``(file_name, payload)`` row, for formats that need file context."""
-    files = spark.read.text(path, wholetext=True)
-    return files.select("_metadata.file_name", F.col("value").alias("payload"))
+    return named_payloads(spark.read.text(path, wholetext=True))
+
+
+def named_payloads(texts: DataFrame) -> DataFrame:
+    """Turn a batch or streaming scan of whole text files into ``(file_name, payload)`` rows."""
+    return texts.select(_file_name(), F.col("value").alias("payload"))
 
 
 def read_formats(spark: SparkSession, folder: str, schema: T.StructType | str) -> DataFrame:
@@ -126,7 +130,7 @@ def read_formats(spark: SparkSession, folder: str, schema: T.StructType | str) -
     files = FileSystem(spark, folder)
     with_name = T.StructType([T.StructField("file_name", T.StringType()), *struct.fields])
     parts = [
-        conform(read(pattern).select("*", "_metadata.file_name"), with_name, allow_absent=True)
+        conform(read(pattern).select("*", _file_name()), with_name, allow_absent=True)
         for suffix, read in readers.items()
         if files.has_match(pattern := f"{folder}/*.{suffix}")
     ]
@@ -183,5 +187,11 @@ def _read_under_header(
     return conform(strip_quotes_from_names(rows), schema)
 
 
+def _file_name() -> Column:
+    """Return the scanned file's name, which Spark reports with URI escapes."""
+    escaped = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
+    return F.url_decode(escaped).alias("file_name")
+
+
 def _mode(replace: bool) -> str:
     return "overwrite" if replace else "errorifexists"

@@ -6,9 +6,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from tablecraft.sources.files import named_payloads
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -28,8 +29,7 @@ class Inbox:
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """Read the arriving files under a declared schema."""
         if self.file_format == "whole_files":
-            files = self._reader(spark).text(self.folder, wholetext=True)
-            return files.select("_metadata.file_name", F.col("value").alias("payload"))
+            return named_payloads(self._reader(spark).text(self.folder, wholetext=True))
         return self._reader(spark).schema(schema).format(self.file_format).load(self.folder)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:

@@ -103,6 +103,12 @@ def test_nothing_leaks_from_a_held_out_fold_into_the_codes(spark):
     assert selection.cross_validate(rows, candidates, score, 3, prepare) == {"forest": 0.5}
 
 
+def test_a_forest_that_saw_one_class_still_gives_the_chance_of_the_other(table):
+    rows = models.binary_labelled(table([(1.0, 0), (2.0, 0), (3.0, 7)], "x double, y int"), "y")
+    model = models.on_columns(["x"], models.random_forest("y", trees=2)).fit(rows)
+    assert_rows(model.transform(rows).select(models.positive_probability()), [(0.0,), (0.0,)])
+
+
 def test_training_on_no_rows_fails_clearly(table):
     with pytest.raises(ValueError, match="no usable rows"):
         models.training_rows(table([], "x double"))

@@ -89,6 +89,11 @@ def test_tidy_formats_are_stacked_by_name(spark, files):
     assert_rows(io.read_formats(spark, only_json, schema), expected[1:2])
 
 
+def test_whole_files_keep_their_exact_names_and_text(spark, files):
+    texts = {"lot 1+2 (50%).csv": "a\r\n\nb"}
+    assert_rows(io.read_whole_files(spark, files(texts)), texts.items())
+
+
 def test_a_json_file_may_hold_one_array(spark, files):
     folder = files({"a.json": '[\n{"k": {"x": 1}},\n{"k": {"y": 2}}\n]'})
     found = io.read_json(spark, folder, "k map<string, int>", whole_file=True)
