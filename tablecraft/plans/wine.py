@@ -34,7 +34,11 @@ PRODUCTS, MAXIMA, MODEL_INPUT = "wine_products", "wine_maxima", "wine_model_inpu
 
 @dataclass(frozen=True)
 class Settings:
-    """What the wine jobs need to know about a table; all other columns are found by type."""
+    """The wine jobs' thresholds, and a table's key and label; other columns are found by type.
+
+    ``held_out_share`` sizes both the test and the validation set. Set ``multi_line`` if values in
+    the source CSV may hold line ends.
+    """
 
     key: str = "sample_id"
     label: str = "quality"
