@@ -2,43 +2,50 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LinearSVC, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablecraft.execution import collect_bounded, spread
+from tablecraft.execution import collect_bounded
 from tablecraft.functions.columns import column
 from tablecraft.ml.stages import ClassLabels, RandomFourierFeatures
 from tablecraft.workspace import checkpoint
 
+log = logging.getLogger(__name__)
+
 MAX_CLASSES = 1000
 KERNEL_FEATURES = "kernel_features"
 
-# A small fit is bound by scheduling, and above four tasks each iteration needs a second stage.
-SMALL_FIT_ROWS = 200_000
-SMALL_FIT_TASKS = 4
-
-# The hinge loss has no gradient at its kink, so a finer tolerance mostly adds line-search passes.
-HINGE_TOLERANCE = 1e-3
+# A forest draws its bags partition by partition, so their number is part of a model, like its seed.
+PARTITIONS_SETTING, DEFAULT_PARTITIONS = "tablecraft.trainingPartitions", "4"
+ADVISED_ROWS_PER_PARTITION = 2_000_000
 
 
-def training_rows(df: DataFrame) -> DataFrame:
-    """Fix rows and their order in the shared folder before fitting on them.
+def training_rows(df: DataFrame, key: str | None = None) -> DataFrame:
+    """Fix rows and their order in the shared folder before fitting on them, with ``key`` first.
 
-    Fits pass over their input many times, and a forest draws its bags by row position. This
-    spares them the work upstream and keeps a fit consistent after losing an executor.
+    Rows are dealt out and sorted by the key, by default their first column. So a fit depends on
+    neither the layout of its input nor the size of the cluster, and survives a lost executor.
     """
-    rows = checkpoint(spread(df))
+    key = key or df.columns[0]
+    partitions = int(df.sparkSession.conf.get(PARTITIONS_SETTING, DEFAULT_PARTITIONS))
+    dealt = df.repartition(partitions, column(key)).sortWithinPartitions(column(key))
+    rows = checkpoint(dealt.select(*map(column, dict.fromkeys([key, *df.columns]))))
     count = rows.count()
     if not count:
         raise ValueError("there are no usable rows to train on")
-    return rows.coalesce(SMALL_FIT_TASKS) if count <= SMALL_FIT_ROWS else rows
+    if count > partitions * ADVISED_ROWS_PER_PARTITION:
+        log.warning("%d tasks are few for %d rows; raise %s", partitions, count, PARTITIONS_SETTING)
+    return rows
 
 
 def binary_labelled(df: DataFrame, label: str) -> DataFrame:
@@ -83,7 +90,7 @@ def random_forest(label: str, trees: int = 20, depth: int = 10, seed: int = 42)
 
 def linear_svm(label: str, iterations: int = 100) -> Estimator:
     """A linear support vector machine with hinge loss and an intercept."""
-    return LinearSVC(labelCol=label, maxIter=iterations, tol=HINGE_TOLERANCE)
+    return LinearSVC(labelCol=label, maxIter=iterations)
 
 
 def rbf_svm(label: str, cost: float = 1.0, iterations: int = 100, **kernel: float) -> Estimator:
@@ -96,6 +103,15 @@ def rbf_svm(label: str, cost: float = 1.0, iterations: int = 100, **kernel: floa
     return Pipeline(stages=[scaler, waves, _SoftMargin(label, cost, iterations)])
 
 
+def unscaled_rbf_svm(label: str, cost: float = 1.0, iterations: int = 100) -> Estimator:
+    """A Gaussian-kernel support vector machine on the features as they are.
+
+    The kernel's gamma is one over the number of features times the variance of all their training
+    values together.
+    """
+    return Pipeline(stages=[_KernelByVariance(), _SoftMargin(label, cost, iterations)])
+
+
 def least_squares(label: str) -> Estimator:
     """Ordinary least squares with an intercept, solved from sums gathered in one pass."""
     return LinearRegression(labelCol=label, solver="normal", maxIter=1000, tol=1e-14)
@@ -131,6 +147,15 @@ def _assembler(features: Sequence[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
 
 
+class _KernelByVariance(Estimator):
+    def _fit(self, dataset: DataFrame) -> Transformer:
+        moments = Summarizer.metrics("count", "mean", "normL2").summary(F.col("features"))
+        count, means, norms = dataset.select(moments).first()[0]
+        variance = np.mean(norms.toArray() ** 2) / count - np.mean(means.toArray()) ** 2
+        gamma = float(1 / (len(means) * variance)) if variance > 0 else 1.0
+        return RandomFourierFeatures(inputCol="features", outputCol=KERNEL_FEATURES, gamma=gamma)
+
+
 class _CostWeighted(Estimator):
     """A learner whose ``cost`` weighs the summed loss, where Spark's penalty weighs the mean."""
 
@@ -152,7 +177,7 @@ class _PenalisedLogistic(_CostWeighted):
 class _SoftMargin(_CostWeighted):
     def _fit(self, dataset: DataFrame) -> Transformer:
         rows = checkpoint(dataset.select(column(self.label), KERNEL_FEATURES))
-        learner = LinearSVC(labelCol=self.label, featuresCol=KERNEL_FEATURES, tol=HINGE_TOLERANCE)
+        learner = LinearSVC(labelCol=self.label, featuresCol=KERNEL_FEATURES)
         return learner.setParams(**self.solver_settings(rows.count())).fit(rows)
 
 

@@ -45,7 +45,7 @@ class Settings:
     outliers: OutlierRule = OutlierRule()
     held_out_share: float = 0.2
     seed: int = 42
-    contest_iterations: int = 100
+    contest_iterations: int = 1000
     challenger_tolerance: float = 0.01
     noise: NoiseTest = NoiseTest()
     multi_line: bool = False

@@ -1,6 +1,7 @@
 """Metrics, estimators and the rules that choose between models, on rows built here."""
 
 import math
+from fractions import Fraction
 from functools import partial
 
 import numpy as np
@@ -48,6 +49,9 @@ def test_the_earliest_of_the_best_candidates_wins():
     ("first", "second", "winner"),
     [
         (0.68, 0.685, "champion"),
+        (0.69, 0.1, "first"),
+        (Fraction(207, 300), None, "first"),
+        (Fraction(206, 300), None, "champion"),
         (0.695, 0.695, "first"),
         (0.695, 0.696, "second"),
         (0.9, 0.1, "first"),

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tablecraft.ml import models
+from tablecraft.operators.features import with_maxima, with_products
 from tablecraft.plans import (
     heart_cleaning,
     heart_exploration,
@@ -193,6 +194,36 @@ def test_nothing_is_tested_when_production_stays(spark, built_dir, landed):
     assert report[["test_accuracy", "noisy_accuracy"]].isna().all(axis=None)
 
 
+@pytest.mark.parametrize("expand", [with_products, with_maxima])
+def test_a_challenger_converges_within_its_iterations(spark, built_dir, expand):
+    train = wine.scaled_samples(spark, built_dir).where("split = 'train'").drop("split")
+    rows = models.training_rows(expand(train, wine.DEFAULTS.features(train)), "sample_id")
+    learner = models.softmax_regression("quality", iterations=wine.DEFAULTS.contest_iterations)
+    _, softmax = models.on_columns(wine.DEFAULTS.features(rows), learner).fit(rows).stages
+    assert softmax.stages[0].summary.totalIterations < wine.DEFAULTS.contest_iterations
+
+
+def test_a_forest_does_not_depend_on_the_layout_of_its_input(cleaned):
+    def chances(exams):
+        chance = models.positive_probability().alias("probability")
+        return sorted(heart_models.score_exams(exams, models.random_forest, chance).collect())
+
+    assert chances(cleaned.coalesce(1)) == chances(cleaned.repartition(7))
+
+
+def test_the_kernel_comparison_predicts_every_exam_once_per_model(cleaned, exams, tmp_path):
+    found = heart_models.compare_predictions(cleaned, str(tmp_path)).toPandas()
+    assert found.model.nunique() == 3
+    assert (found.groupby("exam_id").fold.nunique(dropna=False) == 1).all()
+    for _, own in found.groupby("model"):
+        right, is_test = own.prediction == own.target, own.fold.isna()
+        assert sorted(own.exam_id) == list(exams.index)
+        assert is_test.sum() == math.ceil(len(exams) / 10)
+        assert np.allclose(own.test_accuracy, right[is_test].mean())
+        assert np.allclose(own.cv_accuracy, right.groupby(own.fold).mean().mean())
+        assert own.cv_accuracy.min() > 0.68
+
+
 def test_the_survival_model_scores_only_held_out_passengers(spark, built_dir, landed):
     source = landed(passengers.read_passengers(spark, built_dir))
     scored = by_key(passengers.run_survival_model(spark, source))
