@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+SEAL = "_end_of_text"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -19,11 +20,18 @@ def json_object(text: Column, schema: str) -> Column:
     """Parse text that is exactly one JSON object as the struct type ``schema``, else give null.
 
     ``from_json`` alone stops at the first closing brace and ignores what follows. Parsing the
-    text as the first element of a list makes it read on to the end.
+    text as the first element of a list makes it read on to the end. The list closes with the
+    text's own hash, which the text cannot supply to close the list early.
     """
-    as_list = F.concat(F.lit("["), text, F.lit(",null]"))
-    listed = F.from_json(as_list, f"array<{schema}>", STRICT_JSON)
-    return let(listed, lambda found: F.when(F.size(found) == 2, found[0]))
+    seal = F.xxhash64(text).cast("string")
+    as_list = F.concat(F.lit("["), text, F.lit(f',{{"{SEAL}":"'), seal, F.lit('"}]'))
+    sealed = schema.replace("<", f"<{SEAL}: string, ", 1)
+
+    def first_of_two(found: Column) -> Column:
+        is_whole = (F.size(found) == 2) & (F.get(found, 1)[SEAL] == seal)
+        return F.when(is_whole, found[0].dropFields(SEAL))
+
+    return let(F.from_json(as_list, f"array<{sealed}>", STRICT_JSON), first_of_two)
 
 
 def size_or_zero(collection: Column) -> Column:

@@ -82,6 +82,7 @@ def test_json_must_be_exactly_one_object(evaluate):
     # These documents are damaged on purpose, made up for the test.
     damaged = ['{"a":1} x', '{"a":1}{"a":2}', '{"a":1},{"a":2}', '[{"a":1}]', '{"a":1', "{'a':1}"]
     damaged += ['{"a":1,"b":NaN}', '{"a":1}]', "null", "5", "", None]
+    damaged += ['{"a":1},null] junk', '{"a":1},{"_end_of_text":"0"}] junk']
     whole = [' {"a":1,"b":[{}]}\r', '{"a":"1"}', "{}"]
     found = evaluate(lambda x: nested.json_object(x, "struct<a: int>"), whole + damaged, "string")
     assert found == [(1,), (None,), (None,)] + [None] * len(damaged)

@@ -40,6 +40,11 @@ TABLES = {
         ["1 2 &3 < 4"],
     ),
     "deep nesting": (f"<table>{CAPTION}<tr><td>h<tr><td>{'<span>' * 3000}a<td>b", ["a", "b"]),
+    "templates and frames": (
+        f"<table>{CAPTION}<tr><td>h<tr><td>a<template><td><div>x</template>b"
+        "<td>c<iframe><td></iframe>d",
+        ["ab", "c d"],
+    ),
     "only a header": (f"<table>{CAPTION}<tr><td>h", []),
     "no rows": (f"<table>{CAPTION}", []),
     "no page": (None, []),
@@ -70,6 +75,18 @@ def test_facts_come_from_leads_and_from_sections_after_the_heading(table):
     assert_rows(found, [(1, "adult men", 0, "adult men 1"), *by_age])
 
 
+def test_line_ends_templates_and_stray_end_tags_in_items(table):
+    pages = {
+        "<li>adult men\r\n1\r2": "adult men\n1\n2",
+        "<template><li>adult men hidden</template><li>adult men shown": "adult men shown",
+        "<li>adult men</br>more": "adult men",
+        "<li>adult men</p>more": "adult men",
+    }
+    df = table(enumerate(pages), "id int, html string")
+    found = scraping.list_facts(df, "id", ["adult men"], "By Age").select("id", "fact_text")
+    assert_rows(found, enumerate(pages.values()))
+
+
 @pytest.fixture(scope="module")
 def pages(spark, data_dir):
     return dict(smoking_pages.read_pages(spark, data_dir).select("page_id", "html").collect())
