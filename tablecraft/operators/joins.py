@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tablecraft.execution import estimated_bytes
 from tablecraft.functions.columns import column, quoted
+from tablecraft.workspace import stage
 
 SMALL_LOOKUP_BYTES = 2**20
 
@@ -46,17 +47,23 @@ def full_join_small(df: DataFrame, small: DataFrame, key: str, small_key: str) -
     return enriched.unionByName(unused, allowMissingColumns=True)
 
 
-def salted_left_join(df: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+def with_row_ids(df: DataFrame, name: str) -> DataFrame:
+    """Store rows with an id that tells even equal ones apart. Later scans read only their needs."""
+    return stage(df.withColumn(name, F.monotonically_increasing_id()), "identified")
+
+
+def salted_left_join(df: DataFrame, lookup: DataFrame, key: str, row_id: str) -> DataFrame:
     """Left join to a lookup that is too large to broadcast, splitting the hot keys of ``df``.
 
     A key with ``s`` thousandths of the rows, null included, is spread over ``s + 1`` salts, and
-    its lookup entry is repeated that often.
+    its lookup entry is repeated that often. The salt comes from ``row_id``, so a retried task picks
+    the same one; ``with_row_ids`` supplies such a column to rows that have none.
     """
     counts = df.groupBy(quoted(key)).count()
     salts = F.floor(F.col("count") * HOT_SHARE / max(df.count(), 1)) + 1
     hot = F.broadcast(counts.select(quoted(key), salts.alias("_salts")).where(F.col("_salts") > 1))
     width = F.coalesce("_salts", F.lit(1))
-    row_hash = F.xxhash64(*map(quoted, df.columns))
+    row_hash = F.xxhash64(column(row_id))
     rows = join_on_groups(df, hot, [key], "left").withColumn("_salt", F.pmod(row_hash, width))
     entries = join_on_groups(lookup, hot, [key], "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), width - 1))

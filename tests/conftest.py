@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.master": "local[8,2]",
+        "spark.checkpoint.dir": str(folder / "shared"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder} -XX:+UseParallelGC",
     }
@@ -31,12 +32,18 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def tiny_data_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _sample_folder("sf0.001")
+
+
+def _sample_folder(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
 @pytest.fixture(scope="session")
@@ -47,6 +54,17 @@ def built_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture
+def plan(capsys):
+    """Give a table's physical plan as text."""
+
+    def explain(df):
+        df.explain("formatted")
+        return capsys.readouterr().out
+
+    return explain
+
+
 @pytest.fixture
 def table(spark):
     """Build a DataFrame from rows and a schema."""

@@ -91,7 +91,14 @@ def test_the_salted_join_equals_a_plain_one_and_splits_hot_keys(spark):
     key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id"))
     df = spark.range(6000).withColumn("k", key)
     lookup = spark.range(3000).select(F.col("id").alias("k"), (-F.col("id")).alias("v"))
-    joined = joins.salted_left_join(df, lookup.hint("merge"), "k")
+    joined = joins.salted_left_join(df, lookup.hint("merge"), "k", "id")
     assert_rows(joined, df.join(lookup, "k", "left").select("id", "k", "v").collect())
     with overridden(spark, "spark.sql.adaptive.enabled", False):
         assert largest_task_share(joined) < 0.2
+
+
+def test_equal_rows_without_a_key_spread_over_tasks_too(spark, table):
+    rows = joins.with_row_ids(spark.range(6000).selectExpr("7L AS k"), "row_id")
+    lookup = table([(7, "seven")], "k long, v string").hint("merge")
+    with overridden(spark, "spark.sql.adaptive.enabled", False):
+        assert largest_task_share(joins.salted_left_join(rows, lookup, "k", "row_id")) < 0.2
