@@ -215,7 +215,7 @@ def _report(members: DataFrame, forests: DataFrame) -> DataFrame:
     roots = component_roots(forests.where("root < node").select("node", "root"))
     links = forests.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     found = links.join(roots, "node", "left").withColumnRenamed("node", "representative")
-    return look_up(members, stage(found, "groups"), "representative").select(
+    return look_up(members, stage(found, "groups"), "representative", "doc_id").select(
         "doc_id",
         "n_shingles",
         F.coalesce("root", "representative").alias("component_id"),

@@ -27,11 +27,13 @@ def measured(df: DataFrame, label: str, entries: Column | None = None) -> DataFr
     return F.broadcast(staged) if _is_small(staged, entries) else staged
 
 
-def look_up(df: DataFrame, table: DataFrame, key: str, entries: Column | None = None) -> DataFrame:
+def look_up(
+    df: DataFrame, table: DataFrame, key: str, row_id: str, entries: Column | None = None
+) -> DataFrame:
     """Left join on a key that may be hot: by broadcast if ``table`` is small, otherwise salted."""
     if _is_small(table, entries):
         return df.join(F.broadcast(table), key, "left")
-    return salted_left_join(df, table, key)
+    return salted_left_join(df, table, key, row_id)
 
 
 def with_group_totals(

@@ -124,6 +124,7 @@ class QualityFilter:
 
     def _verdicts(self, docs: DataFrame, carried: Sequence[str]) -> DataFrame:
         rows = docs.select(
+            "doc_id",
             F.struct(*map(quoted, carried)).alias("row"),
             F.col(self.stratum).cast("string").alias("stratum"),
             computed_once(text_counts("text")).alias("counts"),
@@ -134,7 +135,8 @@ class QualityFilter:
             F.when(rule.ratio(counts) > F.get(rule.cutoffs(), level - 1), rule.name)
             for rule in self.rules
         ]
-        judged = look_up(rows, self.levels.select("stratum", "level"), "stratum").withColumns(
+        own_levels = self.levels.select("stratum", "level")
+        judged = look_up(rows, own_levels, "stratum", "doc_id").withColumns(
             {"base_failed": fails_base_rules(counts), "broken_rules": F.concat_ws(",", *broken)}
         )
         return judged.withColumn("kept", ~F.col("base_failed") & (F.col("broken_rules") == ""))

@@ -73,7 +73,7 @@ def assign_shards(docs: DataFrame, shards: DataFrame) -> DataFrame:
         _hash("doc_id").alias("hash"),
     ).withColumn("slot", _bucket("hash", F.lit(depth)))
     own = F.filter("to", lambda shard: _bucket("hash", shard.depth) == shard.shard_id)
-    found = look_up(rows, slots, "slot", F.size("to"))
+    found = look_up(rows, slots, "slot", "hash", F.size("to"))
     return found.withColumn("shard_id", F.get(own, 0).shard_id).select("row.*", "shard_id")
 
 

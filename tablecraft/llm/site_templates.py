@@ -66,7 +66,7 @@ def learn_templates(pages: DataFrame, rule: Recurrence = Recurrence()) -> DataFr
     share = F.col("n_pages") / F.col("host_pages")
     is_proven = F.col("n_pages") >= rule.min_pages_within_article
     is_pervasive = is_proven & (share >= rule.within_article)
-    recurring = look_up(repeated, sizes, "host").where(share >= rule.around_article)
+    recurring = look_up(repeated, sizes, "host", "subtree").where(share >= rule.around_article)
     templates = recurring.groupBy("host").agg(
         F.collect_list("subtree").alias("recurring"),
         F.collect_list(F.when(is_pervasive, F.col("subtree"))).alias("pervasive"),
@@ -89,7 +89,7 @@ def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
         return pa.array(map(main_text, outlines, _sets(recurring), _sets(pervasive)), EXTRACTED)
 
     hosted = pages.select("page_id", "url", "html", host_of("url").alias("host"))
-    known = look_up(hosted, templates, "host", F.size("recurring"))
+    known = look_up(hosted, templates, "host", "page_id", F.size("recurring"))
     found = known.withColumn("found", extracted("html", "recurring", "pervasive"))
     return found.select("page_id", "url", "found.*")
 
