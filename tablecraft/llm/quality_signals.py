@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tablecraft.functions.nested import let
+
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE_CHARACTERS = " \t\n\x0b\x0c\r"
 SYMBOL = r"[#*$%&|<>]"
 WINDOW_WORDS = 5
 
+WINDOW = "struct<" + ", ".join(f"word{place}: string" for place in range(WINDOW_WORDS)) + ">"
+PLACED_WINDOWS = f"array<struct<hash: long, words: {WINDOW}, start: int>>"
+
 
 def text_counts(text: Column | str) -> Column:
     """Count over a whole text, of which a null one is empty. All counts are longs.
@@ -38,40 +41,33 @@ def text_counts(text: Column | str) -> Column:
         }
         return F.struct(*[count.cast("long").alias(name) for name, count in found.items()])
 
-    return bound(F.struct(words.alias("words"), lines.alias("lines")), counts)
-
-
-def bound(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Compute ``value`` once for ``use``; Spark would compute it anew inside every lambda."""
-    return F.transform(F.array(value), lambda once: use(once))[0]
+    return let(F.struct(words.alias("words"), lines.alias("lines")), counts)
 
 
 def _repeat_words(words: Column) -> Column:
-    """Sort the windows, so that equal ones stand together, and count the words that those cover."""
+    """Count the words that repeated windows cover. Most texts have none, which hashes show fast."""
     n_windows = F.greatest(F.size(words) - (WINDOW_WORDS - 1), F.lit(0))
-    starts = F.slice(words, 1, n_windows)
-
-    def window(start: Column) -> Column:
-        return F.slice(words, start + 1, WINDOW_WORDS)
+    shifted = [F.slice(words, offset + 1, n_windows) for offset in range(WINDOW_WORDS)]
 
-    def repeated_starts(hashes: Column) -> Column:
-        def placed(_: Column, start: Column) -> Column:
-            text = F.concat_ws(" ", window(start))
-            key = F.struct(hashes[start].alias("hash"), text.alias("text"))
-            return F.struct(key.alias("key"), start.alias("start"))
+    def repeated_starts(windows: Column) -> Column:
+        def by_sorting(hashes: Column) -> Column:
+            starts = F.sequence(F.lit(1), n_windows)
+            placed = F.arrays_zip(hashes, windows, starts).cast(PLACED_WINDOWS)
+            repeated = let(F.sort_array(placed), _with_equal_neighbour)
+            has_repeats = F.size(F.array_distinct(hashes)) < n_windows
+            return F.when(has_repeats, F.sort_array(repeated.start))
 
-        ordered = F.sort_array(F.transform(starts, placed))
-        repeated = F.sort_array(bound(ordered, _with_equal_neighbour).start)
-        return F.when(F.size(F.array_distinct(hashes)) < n_windows, repeated)
+        return let(F.transform(windows, lambda window: F.xxhash64(window)), by_sorting)
 
-    hashes = F.transform(starts, lambda _, start: F.xxhash64(window(start)))
-    return F.coalesce(bound(bound(hashes, repeated_starts), _covered_words), F.lit(0))
+    return F.coalesce(let(let(F.arrays_zip(*shifted), repeated_starts), _covered_words), F.lit(0))
 
 
 def _with_equal_neighbour(ordered: Column) -> Column:
+    def equal(one: Column, other: Column) -> Column:
+        return (one.hash == other.hash) & (one.words == other.words)
+
     def repeats(one: Column, place: Column) -> Column:
-        before, after = F.get(ordered, place - 1), F.get(ordered, place + 1)
-        return (one.key == before.key) | (one.key == after.key)
+        return equal(one, F.get(ordered, place - 1)) | equal(one, F.get(ordered, place + 1))
 
     return F.filter(ordered, repeats)
 
