@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import csv
+import re
 import uuid
+from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablecraft.execution import collect_bounded
 from tablecraft.functions.columns import column, quoted, text_columns
-from tablecraft.literals import as_struct
+from tablecraft.literals import as_struct, literal_table
 from tablecraft.operators.projection import conform, recover_numbers, strip_quotes_from_names
 from tablecraft.sources.filesystem import FileSystem
 
@@ -24,6 +29,12 @@ UNUSED_NULL_MARKER = "\N{SYMBOL FOR NULL}null\N{SYMBOL FOR NULL}"
 # Many tools write a whole number in a column with gaps as "63.0", which Spark's parser refuses.
 PARSED_AS = {T.IntegerType(): T.DoubleType(), T.LongType(): T.StringType()}
 
+# A CSV file whose values may hold line ends is read by one task, so written files stay moderate.
+MAX_RECORDS_PER_FILE = 1_000_000
+
+MAX_LISTED_FILES = 2_000_000
+GLOB_CHARACTER = re.compile(r"[*?\[\]{}\\]")
+
 SUCCESS_MARKER_SETTING = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
@@ -81,6 +92,27 @@ def read_csv_by_name(
     return _read_under_header(spark, path, header, as_struct(schema), multi_line)
 
 
+def read_mixed_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """Read header CSV files as one table, matching each by its own header, with ``file_name``.
+
+    Files with the same header share one scan, which splits large files, so a value may not hold a
+    line end. Names must match exactly. Further columns are ignored and absent ones are null.
+    """
+    struct = as_struct(schema)
+    kinds = {field.name: PARSED_AS.get(field.dataType, field.dataType) for field in struct}
+
+    def scan(header: tuple[str, ...], paths: list[str]) -> DataFrame:
+        layout = T.StructType()
+        for place, name in enumerate(header):
+            layout.add(f"_{place}", kinds.get(name, T.StringType()))
+        options = {"header": True, "nullValue": UNUSED_NULL_MARKER, **CSV_DIALECT}
+        named = [F.col(f"_{header.index(name)}").alias(name) for name in kinds if name in header]
+        return _with_file_name(spark.read.csv(paths, layout, **options).select(*named), struct)
+
+    parts = [scan(*group) for group in _files_by_header(spark, path).items()]
+    return reduce(DataFrame.union, parts or [literal_table(spark, [], _named_schema(struct))])
+
+
 def read_json(
     spark: SparkSession, path: str, schema: T.StructType | str, *, whole_file: bool = False
 ) -> DataFrame:
@@ -118,19 +150,18 @@ def named_payloads(texts: DataFrame) -> DataFrame:
 def read_formats(spark: SparkSession, folder: str, schema: T.StructType | str) -> DataFrame:
     """Stack a folder's CSV, JSON and XML files by column name, with each row's ``file_name``.
 
-    This uses Spark's own readers, which split large files, and expects one layout per format.
+    This uses Spark's own readers, which split large CSV and JSON files.
     ``sources.records`` reads untidy files and numbers their records.
     """
     struct = as_struct(schema)
     readers = {
-        "csv": lambda path: read_csv(spark, path),
-        "json": lambda path: read_json(spark, path, struct),
-        "xml": lambda path: read_xml(spark, path, struct),
+        "csv": lambda path: read_mixed_csv(spark, path, struct),
+        "json": lambda path: _with_file_name(read_json(spark, path, struct), struct),
+        "xml": lambda path: _with_file_name(read_xml(spark, path, struct), struct),
     }
     files = FileSystem(spark, folder)
-    with_name = T.StructType([T.StructField("file_name", T.StringType()), *struct.fields])
     parts = [
-        conform(read(pattern).select("*", _file_name()), with_name, allow_absent=True)
+        read(pattern)
         for suffix, read in readers.items()
         if files.has_match(pattern := f"{folder}/*.{suffix}")
     ]
@@ -144,7 +175,8 @@ def write_csv(df: DataFrame, path: str, *, header: bool = True, replace: bool =
 
     An existing folder is an error unless ``replace`` is set.
     """
-    df.write.csv(path, mode=_mode(replace), header=header, **CSV_DIALECT)
+    writer = df.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+    writer.csv(path, mode=_mode(replace), header=header, **CSV_DIALECT)
     has_text = bool(text_columns(df))
     return read_csv(df.sparkSession, path, df.schema, header=header, multi_line=has_text)
 
@@ -187,6 +219,25 @@ def _read_under_header(
     return conform(strip_quotes_from_names(rows), schema)
 
 
+def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """Group files by their first line that is not blank, which tasks find in the first splits."""
+    lines = spark.read.text(path).where("_metadata.file_block_start = 0 AND trim(value) != ''")
+    placed = lines.selectExpr("_metadata.file_path", "value", "monotonically_increasing_id() AS at")
+    headers = placed.groupBy("file_path").agg(F.min_by("value", "at"))
+    groups = defaultdict(list)
+    for uri, line in sorted(collect_bounded(headers, MAX_LISTED_FILES, "files")):
+        groups[tuple(next(csv.reader([line])))].append(GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri)))
+    return groups
+
+
+def _named_schema(schema: T.StructType) -> T.StructType:
+    return T.StructType([T.StructField("file_name", T.StringType()), *schema.fields])
+
+
+def _with_file_name(scanned: DataFrame, schema: T.StructType) -> DataFrame:
+    return conform(scanned.select("*", _file_name()), _named_schema(schema), allow_absent=True)
+
+
 def _file_name() -> Column:
     """Return the scanned file's name, which Spark reports with URI escapes."""
     escaped = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))

@@ -43,6 +43,10 @@ class FileSystem:
         if self.exists(target) or not self._hadoop.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot move {source} to {target}")
 
+    def remove_own_folder(self, path: str) -> None:
+        """Remove a folder with all that is in it; only for one that the caller has just made."""
+        self._hadoop.delete(self._path(path), True)
+
     def remove_empty_folder(self, path: str) -> None:
         """Remove a folder, failing if anything is in it."""
         self._hadoop.delete(self._path(path), False)

@@ -13,12 +13,12 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as the session names it.
 
-    Only a single-machine session may leave it unset; it then gets a temporary folder.
+    Only a session without separate executors may leave it unset; it then gets a temporary folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tablecraft-")
     if context.getCheckpointDir() is None:
