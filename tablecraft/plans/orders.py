@@ -1,20 +1,19 @@
-"""Orders: a store keyed by customer and order, with a second copy by category and date."""
+"""Orders: a store keyed by customer and order, with an index by category and date."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.execution import run_together
-from tablecraft.operators.keys import merge_by_key, one_per_key
+from tablecraft.operators.keys import one_per_key
 from tablecraft.operators.ordering import row_numbers, row_numbers_by_group
 from tablecraft.sources.batches import BatchTable
 from tablecraft.sources.files import read_csv_by_name
-from tablecraft.sources.keyed import GroupedCopy, KeyedTable
+from tablecraft.sources.keyed import GroupedTable, KeyedTable
 from tablecraft.sources.tables import load_table
 from tablecraft.workspace import new_folder
 
@@ -28,16 +27,27 @@ VERSION = "write_id"
 WRITE_SCHEMA = f"{ORDER_SCHEMA}, {VERSION} bigint"
 DATE_ORDER = ("order_date", *KEYS)
 
+# A stored order also tells which batch wrote it, what that did, and its category until then.
+STORED_SCHEMA = f"{WRITE_SCHEMA}, batch_no int, action string, previous_category string"
+
+# An index entry that is not ``listed`` cancels the order's older entry in that category.
+ENTRY_SCHEMA = f"{WRITE_SCHEMA}, batch_no int, listed boolean"
+ENTRY_KEYS = ("product_category", *KEYS)
+
 
 class OrderStore:
-    """The current version of every order under ``folder``; an absent store is an empty one."""
+    """The current version of every order under ``folder``; an absent store is an empty one.
+
+    A load commits only the orders that it changes, and then their entries in the category index.
+    If it stops in between, the next load first adds the entries that are missing.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
-        self._orders = KeyedTable(spark, f"{folder}/orders", WRITE_SCHEMA, KEYS, [VERSION])
+        self._orders = KeyedTable(spark, f"{folder}/orders", STORED_SCHEMA, KEYS, ["batch_no"])
         self._rejected = BatchTable(spark, f"{folder}/rejected", WRITE_SCHEMA)
-        self._by_category = GroupedCopy(
-            spark, f"{folder}/by_category", ORDER_SCHEMA, "product_category", DATE_ORDER
+        self._index = GroupedTable(
+            spark, f"{folder}/by_category", ENTRY_SCHEMA, ENTRY_KEYS, ["batch_no"], DATE_ORDER
         )
 
     def put(self, writes: DataFrame) -> None:
@@ -45,41 +55,35 @@ class OrderStore:
 
         Writes without a full key are set aside.
         """
-        steps = [partial(self._orders.upsert, _accepted(writes)), partial(self._set_aside, writes)]
-        run_together(self._spark, steps)
+        is_newer = F.struct(VERSION) > F.struct(F.col("stored")[VERSION].alias(VERSION))
+        self._load(writes, replaces=is_newer)
 
     def merge(self, writes: DataFrame) -> DataFrame:
         """Let a batch's orders replace the stored ones, and tell each order's ``action``.
 
         Unlike in ``put``, the batch wins whatever the stored ``write_id`` is. The old store is
-        served until the merged one is complete. The actions are computed only if they are read.
+        served until the batch is complete. An action is 'inserted', 'replaced' or 'kept'.
         """
-        batch = one_per_key(_accepted(writes), KEYS, [VERSION], "last")
-        merged = merge_by_key(self.orders(), batch, KEYS)
-        steps = [partial(self._orders.replace, merged), partial(self._set_aside, writes)]
-        run_together(self._spark, steps)
-        return merged.drop(VERSION)
+        batch_no = self._load(writes, replaces=F.lit(True))
+        action = F.when(F.col("batch_no") == batch_no, F.col("action")).otherwise("kept")
+        return self._orders.read().select(*ORDER_COLUMNS, action.alias("action"))
 
-    def refresh_category_copy(self) -> None:
-        """Compact the store and copy the orders that have a category and a date.
-
-        ``put`` and ``merge`` leave the copy as it was, so lookups by category lag until then.
-        """
-        self._orders.compact()
-        reachable = F.col("order_date").isNotNull() & (F.col("product_category") != "")
-        self._by_category.rebuild(self.orders().where(reachable))
+    def compact(self) -> None:
+        """Rewrite the store and the index, so that reading either whole needs no shuffle."""
+        self._update_index()
+        run_together(self._spark, [self._orders.compact, self._index.compact])
 
     def orders(self) -> DataFrame:
         """Return every current order with the ``write_id`` that it came from."""
-        return self._orders.read()
+        return self._orders.read().select(*ORDER_COLUMNS, VERSION)
 
     def rejected(self) -> DataFrame:
         """Return the writes that were set aside, each once however often it was delivered."""
         return self._rejected.read().distinct()
 
-    def category_copy(self) -> DataFrame:
-        """Return the whole copy by category."""
-        return self._by_category.read()
+    def category_index(self) -> DataFrame:
+        """Return the whole index: the current orders that have a category and a date."""
+        return self._index.read().where("listed").select(*ORDER_COLUMNS, VERSION)
 
     def of_customer(self, customer_id: str) -> DataFrame:
         """Return one customer's orders, numbered by order id."""
@@ -87,20 +91,49 @@ class OrderStore:
 
     def in_category(self, category: str, first_day: date, last_day: date) -> DataFrame:
         """Return one category's orders in an inclusive date range, numbered by date."""
-        orders = self._by_category.read_group(category)
+        orders = self._index.read_group(category).where("listed")
         return _numbered(orders.where(F.col("order_date").between(first_day, last_day)), DATE_ORDER)
 
-    def _set_aside(self, writes: DataFrame) -> None:
-        self._rejected.add(writes.where(~_has_full_key()), self._rejected.next_number())
+    def _load(self, writes: DataFrame, replaces: Column) -> int:
+        batch_no = self._orders.version() + 1
+
+        def store() -> None:
+            changes = self._changes(writes, replaces)
+            self._orders.upsert(changes.withColumn("batch_no", F.lit(batch_no)))
+            self._update_index()
+
+        def set_aside() -> None:
+            rejected = writes.where(~_has_full_key())
+            self._rejected.add_unless_empty(rejected, self._rejected.next_number())
+
+        run_together(self._spark, [store, set_aside])
+        return batch_no
+
+    def _changes(self, writes: DataFrame, replaces: Column) -> DataFrame:
+        """Compare a batch with the stored versions of just its own orders."""
+        accepted = _accepted(writes)
+        stored = self._orders.read(only=accepted.select(*KEYS)).select(
+            *KEYS, F.struct(VERSION, "product_category").alias("stored")
+        )
+        batch = one_per_key(accepted, KEYS, [VERSION], "last").join(stored, list(KEYS), "left")
+        is_new = F.col("stored").isNull()
+        return batch.where(is_new | replaces).select(
+            *accepted.columns,
+            F.when(is_new, "inserted").otherwise("replaced").alias("action"),
+            F.col("stored.product_category").alias("previous_category"),
+        )
+
+    def _update_index(self) -> None:
+        for batch_no, changes in self._orders.changes_after(self._index.version()).items():
+            self._index.upsert(_index_entries(changes), batch_no)
 
 
 def load_order_csv(
     spark: SparkSession, source: str, folder: str, multi_line: bool = False
 ) -> DataFrame:
-    """Load header CSV into the store, refresh its copy by category and return its orders."""
+    """Load header CSV into the store and its category index, and return the stored orders."""
     store = OrderStore(spark, folder)
     store.put(read_csv_by_name(spark, source, WRITE_SCHEMA, multi_line=multi_line))
-    store.refresh_category_copy()
     return store.orders()
 
 
@@ -122,17 +155,13 @@ def category_orders(
     last_day: date = date(2024, 6, 29),
 ) -> DataFrame:
     """Store all writes and look one category's orders in a date range up."""
-    store = _new_store(spark, data_dir)
-    store.refresh_category_copy()
-    return store.in_category(category, first_day, last_day)
+    return _new_store(spark, data_dir).in_category(category, first_day, last_day)
 
 
 def category_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store all writes and give the copy by category, with each order's place in its category."""
-    store = _new_store(spark, data_dir)
-    store.refresh_category_copy()
-    by = ["product_category"]
-    return row_numbers_by_group(store.category_copy(), by, DATE_ORDER, "index_position", start=1)
+    """Store all writes and give the category index, with each order's place in its category."""
+    index = _new_store(spark, data_dir).category_index().drop(VERSION)
+    return row_numbers_by_group(index, ["product_category"], DATE_ORDER, "index_position", start=1)
 
 
 def rejected_writes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,5 +183,13 @@ def _accepted(writes: DataFrame) -> DataFrame:
     return writes.where(_has_full_key()).select(*ORDER_COLUMNS, VERSION)
 
 
+def _index_entries(changes: DataFrame) -> DataFrame:
+    """List each changed order under its category, and cancel it under the one that it had."""
+    touched = F.array_distinct(F.array("product_category", "previous_category"))
+    entries = changes.withColumn("under", F.explode(touched)).where(F.col("under") != "")
+    listed = F.expr("under <=> product_category AND order_date IS NOT NULL")
+    return entries.withColumn("listed", listed).withColumn("product_category", F.col("under"))
+
+
 def _numbered(orders: DataFrame, order: Sequence[str]) -> DataFrame:
     return row_numbers(orders.select(*ORDER_COLUMNS), order, "result_position", start=1)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,14 +27,21 @@ class Batch(NamedTuple):
 class BatchTable:
     """Keeps each batch in a new folder that counts only once it holds a commit marker.
 
-    Nothing is overwritten or deleted, so a writer may stop at any moment without harming readers.
+    A committed batch never changes, so a writer may stop at any moment without harming readers.
     There must be one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: T.StructType | str) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: T.StructType | str,
+        partition_by: str | None = None,
+    ) -> None:
         self.spark = spark
         self.folder = folder
         self.schema = as_struct(schema)
+        self._partition_by = partition_by
         self._files = FileSystem(spark, folder)
 
     def batches(self) -> list[Batch]:
@@ -49,18 +57,34 @@ class BatchTable:
         """Return the number that the next batch should get, starting from 1."""
         return max((batch.number for batch in self.batches()), default=0) + 1
 
-    def add(
-        self, df: DataFrame, number: int, kind: str = "rows", partition_by: Sequence[str] = ()
-    ) -> Batch:
+    def add(self, df: DataFrame, number: int, kind: str = "rows") -> Batch:
         """Write the table's columns of ``df`` as a batch and commit it."""
-        path = f"{self.folder}/{number:08d}-{kind}-{uuid.uuid4().hex}"
-        df.to(self.schema).write.parquet(path, partitionBy=list(partition_by) or None)
-        self._files.touch(f"{path}/{COMMIT_MARKER}")
-        return Batch(number, kind, path)
+        return self._commit(self._write(df, number, kind))
+
+    def add_unless_empty(self, df: DataFrame, number: int, kind: str = "rows") -> Batch | None:
+        """Add a batch as ``add`` does, but leave no trace if it turns out to have no rows."""
+        draft = self._write(df, number, kind)
+        if not self.read([draft]).isEmpty():
+            return self._commit(draft)
+        self._files.remove_own_folder(draft.path)
+        return None
 
     def read(self, batches: Iterable[Batch] | None = None) -> DataFrame:
         """Read the given batches, or all committed ones."""
         paths = [batch.path for batch in (self.batches() if batches is None else batches)]
         if not paths:
             return literal_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        reader = self.spark.read.schema(self.schema)
+        if self._partition_by:
+            # Spark finds partition folders under one root at a time.
+            return reduce(DataFrame.union, map(reader.parquet, paths))
+        return reader.parquet(*paths)
+
+    def _write(self, df: DataFrame, number: int, kind: str) -> Batch:
+        path = f"{self.folder}/{number:08d}-{kind}-{uuid.uuid4().hex}"
+        df.to(self.schema).write.parquet(path, partitionBy=self._partition_by)
+        return Batch(number, kind, path)
+
+    def _commit(self, batch: Batch) -> Batch:
+        self._files.touch(f"{batch.path}/{COMMIT_MARKER}")
+        return batch

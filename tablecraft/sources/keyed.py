@@ -1,4 +1,4 @@
-"""A table with one current row per key, and a second copy of it laid out for another lookup."""
+"""Tables with one current row per key, laid out by ranges of the key or by groups."""
 
 from __future__ import annotations
 
@@ -14,7 +14,8 @@ from tablecraft.literals import as_struct
 from tablecraft.operators.keys import Keep, one_per_key
 from tablecraft.sources.batches import Batch, BatchTable
 
-SNAPSHOT, CHANGES = "snapshot", "changes"
+# A batch that sums others up shares the number of the last, so the kinds must sort in this order.
+CHANGES, FOLDED, SNAPSHOT = "changes", "folded", "snapshot"
 COMPACT_AT_SHARE = 0.25
 
 
@@ -22,11 +23,15 @@ class KeyedTable:
     """Holds, for each key, the row that comes last (or first) by ``order`` among all written.
 
     An upsert writes only its own batch, and readers combine the last snapshot with the changes
-    since. Every ``check_every`` batches, a new snapshot is made if the changes have grown to a
-    quarter of the old one, so rewriting stays in proportion to what was written. Since the winner
-    depends on ``order`` alone, late and replayed batches are harmless.
+    since. Once there are ``check_every`` of those they are folded into one, or into a new snapshot
+    if they have grown to a quarter of the old one, so rewriting stays in proportion to what was
+    written. Since the winner depends on ``order`` alone, late and replayed batches are harmless.
+
+    Each file holds one sorted range of the keys, so a lookup skips the others by their statistics.
     """
 
+    FOLDER_KEY: str | None = None
+
     def __init__(
         self,
         spark: SparkSession,
@@ -37,42 +42,72 @@ class KeyedTable:
         keep: Keep = "last",
         check_every: int = 16,
     ) -> None:
-        self._table = BatchTable(spark, folder, schema)
+        self._table = BatchTable(spark, folder, schema, self.FOLDER_KEY)
         self._keys, self._order, self._keep = keys, order, keep
         self._check_every = check_every
 
-    def read(self) -> DataFrame:
-        """Return the current row of every key. A filter on the keys reaches the file scan."""
+    def version(self) -> int:
+        """Return the number of the last batch, which is 0 for an absent table."""
+        return self._table.next_number() - 1
+
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """Return the current row of every key, or of the keys in ``only``.
+
+        A filter on the keys reaches the file scan, and other keys go before versions are compared.
+        """
         live = self._live()
         rows = self._table.read(live)
+        if only is not None:
+            rows = rows.join(only.distinct(), list(self._keys), "left_semi")
         return rows if len(live) <= 1 else self._winners(rows)
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Merge a batch into the table, creating the table if it is absent."""
-        self._add(self._winners(rows), CHANGES)
-        base, *changes = self._live()
-        is_due = changes and len(changes) % self._check_every == 0
-        if is_due and self._size(changes) >= COMPACT_AT_SHARE * self._size([base]):
-            self.compact()
+    def changes_after(self, version: int) -> dict[int, DataFrame]:
+        """Return the rows of each later upsert by its number, oldest first."""
+        later = [one for one in self._table.batches() if one.number > version]
+        return {one.number: self._table.read([one]) for one in later if one.kind == CHANGES}
+
+    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
+        """Merge a batch into the table, creating the table if it is absent.
+
+        An empty batch is recorded only if it has a ``version``, as when it mirrors another table's.
+        """
+        add = self._table.add if version else self._table.add_unless_empty
+        if add(self._arranged(self._winners(rows)), version or self.version() + 1, CHANGES):
+            self._tidy()
 
     def replace(self, rows: DataFrame) -> None:
         """Publish rows with distinct keys as the whole table; the old one serves until then."""
-        self._add(rows, SNAPSHOT)
+        self._table.add(self._arranged(rows), self.version() + 1, SNAPSHOT)
 
     def compact(self) -> None:
         """Fold the changes into a new snapshot, which can be read without a shuffle."""
-        if len(self._live()) > 1:
-            self.replace(self.read())
+        self._sum_up(self._live(), SNAPSHOT)
 
     def superseded(self) -> list[str]:
-        """List the folders that a snapshot has replaced, which retention may now remove."""
-        live = self._live()
-        return [batch.path for batch in self._table.batches() if batch.number < live[0].number]
+        """List the folders that later ones have summed up, which retention may now remove."""
+        live = set(self._live())
+        return [batch.path for batch in self._table.batches() if batch not in live]
 
     def _live(self) -> list[Batch]:
-        batches = self._table.batches()
-        snapshots = [index for index, batch in enumerate(batches) if batch.kind == SNAPSHOT]
-        return batches[max(snapshots, default=0) :]
+        live: list[Batch] = []
+        for batch in self._table.batches():
+            still_needed = {CHANGES: live, FOLDED: live[:1], SNAPSHOT: []}[batch.kind]
+            live = [*still_needed, batch]
+        return live
+
+    def _tidy(self) -> None:
+        base, *changes = self._live()
+        if len(changes) < self._check_every:
+            return
+        if self._size(changes) >= COMPACT_AT_SHARE * self._size([base]):
+            self.compact()
+        else:
+            self._sum_up(changes, FOLDED)
+
+    def _sum_up(self, batches: Sequence[Batch], kind: str) -> None:
+        if len(batches) > 1:
+            rows = self._winners(self._table.read(batches))
+            self._table.add(self._arranged(rows), batches[-1].number, kind)
 
     def _size(self, batches: Sequence[Batch]) -> int:
         return estimated_bytes(self._table.read(batches))
@@ -80,17 +115,15 @@ class KeyedTable:
     def _winners(self, rows: DataFrame) -> DataFrame:
         return one_per_key(rows, self._keys, self._order, self._keep)
 
-    def _add(self, rows: DataFrame, kind: str) -> None:
-        # Sorted files let a lookup by key skip row groups and pages by their statistics.
-        in_key_order = rows.sortWithinPartitions(*map(quoted, self._keys))
-        self._table.add(in_key_order, self._table.next_number(), kind)
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return _in_ranges(rows, self._keys)
 
 
-class GroupedCopy:
-    """A copy of a table with one folder per value of ``group``, sorted by ``order`` within it.
+class GroupedTable(KeyedTable):
+    """A keyed table with one folder per value of its first key, sorted by ``within`` in there.
 
     Folders are named by a hash of the value, so any text is safe, whatever its case, length or
-    characters. A large group is split by ranges of ``order`` over many tasks and files.
+    characters. A large group is split by ranges over many tasks and files.
     """
 
     FOLDER_KEY = "group_hash"
@@ -100,29 +133,35 @@ class GroupedCopy:
         spark: SparkSession,
         folder: str,
         schema: T.StructType | str,
-        group: str,
+        keys: Sequence[str],
         order: Sequence[str],
+        within: Sequence[str],
     ) -> None:
         fields = [*as_struct(schema).fields, T.StructField(self.FOLDER_KEY, T.LongType())]
-        self._table = BatchTable(spark, folder, T.StructType(fields))
-        self._group, self._order = group, order
-
-    def rebuild(self, rows: DataFrame) -> None:
-        """Publish a new copy; the old one serves until it is complete."""
-        layout = [self.FOLDER_KEY, *map(quoted, self._order)]
-        hashed = rows.withColumn(self.FOLDER_KEY, F.xxhash64(column(self._group).cast("string")))
-        arranged = hashed.repartitionByRange(*layout).sortWithinPartitions(*layout)
-        self._table.add(arranged, self._table.next_number(), SNAPSHOT, [self.FOLDER_KEY])
+        super().__init__(spark, folder, T.StructType(fields), [*keys, self.FOLDER_KEY], order)
+        self._group, self._within = column(keys[0]), within
 
-    def read(self) -> DataFrame:
-        """Read the whole copy."""
-        return self._latest().drop(self.FOLDER_KEY)
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """Return the current rows of all groups."""
+        wanted = None if only is None else self._hashed(only)
+        return super().read(wanted).drop(self.FOLDER_KEY)
 
     def read_group(self, value: object) -> DataFrame:
-        """Read one group without opening the files of the others."""
+        """Return the current rows of one group, without opening the files of the others."""
         in_folder = F.col(self.FOLDER_KEY) == F.xxhash64(F.lit(value).cast("string"))
-        rows = self._latest().where(in_folder & (column(self._group) == value))
-        return rows.drop(self.FOLDER_KEY)
+        return super().read().where(in_folder & (self._group == value)).drop(self.FOLDER_KEY)
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        return super()._winners(self._hashed(rows))
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return _in_ranges(self._hashed(rows), [self.FOLDER_KEY, *self._within])
+
+    def _hashed(self, rows: DataFrame) -> DataFrame:
+        if self.FOLDER_KEY in rows.columns:
+            return rows
+        return rows.withColumn(self.FOLDER_KEY, F.xxhash64(self._group.cast("string")))
+
 
-    def _latest(self) -> DataFrame:
-        return self._table.read(self._table.batches()[-1:])
+def _in_ranges(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    return rows.repartitionByRange(*map(quoted, names)).sortWithinPartitions(*map(quoted, names))

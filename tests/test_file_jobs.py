@@ -102,6 +102,11 @@ def test_an_export_writes_the_same_untouched_rows_twice(spark, flight_csv, tmp_p
         flights.run_sample_export(spark, flight_csv, str(tmp_path))
 
 
+def test_an_export_may_leave_the_single_file_out(spark, flight_csv, tmp_path):
+    flights.run_sample_export(spark, flight_csv, str(tmp_path / "out"), parts_only=True)
+    assert [path.name for path in (tmp_path / "out").iterdir()] == ["parts"]
+
+
 def test_census_fields_fail_one_by_one(spark, files):
     lines = ["", "   ", "forty,,3000000000,  ,-7.9,\tx ", PERSON.format("Widowed") + ", x, y"]
     short, whole = census.read_census_folder(spark, files({"a.csv": "\n".join(lines)})).collect()
@@ -143,7 +148,7 @@ def test_loading_orders_twice_leaves_the_same_store(spark, files, tmp_path):
     assert_rows(own.select("order_id", "result_position"), [("O10", 1), ("O7", 2)])
     toys = store.in_category("Toys", date(2024, 3, 1), date(2024, 3, 5))
     assert_rows(toys.select("customer_id", "result_position"), [("C1", 1), ("c1", 2)])
-    assert store.category_copy().count() == 2
+    assert store.category_index().count() == 2
 
 
 def test_a_merged_batch_wins_and_merging_it_again_changes_no_order(spark, table, tmp_path):
