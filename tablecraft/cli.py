@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +51,11 @@ def heart_compare(spark: SparkSession, source: str, folder: str) -> DataFrame:
     return heart_models.run_comparison(heart_cleaning.clean_exam_csv(spark, source), folder)
 
 
+def heart_kernel(spark: SparkSession, source: str, folder: str) -> DataFrame:
+    """Clean exam CSV and compare a kernel machine with two other classifiers, exam by exam."""
+    return heart_models.compare_predictions(heart_cleaning.clean_exam_csv(spark, source), folder)
+
+
 def heart_select(spark: SparkSession, source: str, folder: str, resume: bool = False) -> DataFrame:
     """Choose, refit, test and save the best of six heart disease models."""
     return heart_models.run_model_selection(source, _run(spark, folder, resume))
@@ -71,9 +77,26 @@ def game_load(spark: SparkSession, source: str, folder: str) -> DataFrame:
     return game_store.run_feed_load(spark.read.parquet(source), folder)
 
 
-def order_refresh(spark: SparkSession, folder: str) -> None:
-    """Compact the order store and rebuild its copy by category, between runs of its stream."""
-    orders.OrderStore(spark, folder).refresh_category_copy()
+def game_page(spark: SparkSession, folder: str, skip: int = 0, count: int = 20) -> DataFrame:
+    """Show one page of the stored games in key order."""
+    return game_store.GameStore(spark, folder).page(skip, count)
+
+
+def game_find(
+    spark: SparkSession, folder: str, equal_to: str, fields: str = "date_time,away_team,home_team"
+) -> DataFrame:
+    """Show the stored games whose fields equal those of a JSON object."""
+    return game_store.GameStore(spark, folder).find(json.loads(equal_to), fields.split(","))
+
+
+def player_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Show each player's totals per season in the stored games."""
+    return game_store.GameStore(spark, folder).player_season_totals()
+
+
+def order_compact(spark: SparkSession, folder: str) -> None:
+    """Compact the order store and its category index, between runs of its stream."""
+    orders.OrderStore(spark, folder).compact()
 
 
 def customer_orders(spark: SparkSession, folder: str, customer: str) -> DataFrame:
@@ -157,12 +180,16 @@ def _run(spark: SparkSession, folder: str, resume: bool) -> Namespace:
     return Namespace(spark, folder) if resume else Namespace.fresh(spark, folder)
 
 
-JOBS: dict[str, Callable[..., DataFrame | None]] = {
+Jobs = Mapping[str, Callable[..., DataFrame | None]]
+
+JOBS: Jobs = {
     "heart-cohorts": heart_cohorts,
     "heart-clean": heart_cleaning.run_cleaning,
     "heart-compare": heart_compare,
+    "heart-kernel": heart_kernel,
     "heart-select": heart_select,
     "smoking-scrape": smoking_scrape,
+    "flight-load": flights.load_flight_csv,
     "flight-weekdays": flights.run_weekday_report,
     "flight-explore": flights.run_sampled_exploration,
     "sample-export": flights.run_sample_export,
@@ -170,8 +197,11 @@ JOBS: dict[str, Callable[..., DataFrame | None]] = {
     "census-prepare": census.run_preparation,
     "word-count": words.run_word_count,
     "game-load": game_load,
+    "game-page": game_page,
+    "game-find": game_find,
+    "player-totals": player_totals,
     "order-load": orders.load_order_csv,
-    "order-refresh": order_refresh,
+    "order-compact": order_compact,
     "customer-orders": customer_orders,
     "category-orders": category_orders,
     "wine-regression": wine_regression,
@@ -186,11 +216,11 @@ JOBS: dict[str, Callable[..., DataFrame | None]] = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Jobs = JOBS) -> argparse.ArgumentParser:
     """Make required parameters positional, and those with a default options."""
     parser = argparse.ArgumentParser(prog="tablecraft", description="Run a data job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in offered.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         _, *parameters = inspect.signature(job).parameters.values()
@@ -205,12 +235,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, spark: SparkSession | None = None, offered: Jobs = JOBS
+) -> None:
     """Run one job and print the first rows of its result."""
-    settings = vars(build_parser().parse_args(arguments))
+    settings = vars(build_parser(offered).parse_args(arguments))
     name = settings.pop("job")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tablecraft").setLevel(logging.INFO)
-    result = JOBS[name](spark or build_session(f"tablecraft {name}"), **settings)
+    result = offered[name](spark or build_session(f"tablecraft {name}"), **settings)
     if result is not None:
         result.show(truncate=False)

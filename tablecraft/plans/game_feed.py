@@ -20,6 +20,9 @@ from tablecraft.operators.projection import flatten_paths
 KEY = "game_pk"
 FINISHED_STATE = "Final"
 
+# A game key is its season key, then 02 for the regular season, then a four-digit game number.
+KEYS_PER_SEASON = 1_000_000
+
 SUMMARY_FIELDS = """
     status: struct<detailedState: string>,
     game: struct<season: string>,
@@ -30,26 +33,25 @@ BOX_SCORE_SIDE = """struct<players: map<string, struct<stats: struct<skaterStats
     timeOnIce: string, powerPlayTimeOnIce: string, shortHandedTimeOnIce: string
 >>>>>"""
 
-SUMMARY_DOCUMENT = f"struct<gamePk: bigint, gameData: struct<{SUMMARY_FIELDS}>>"
-ROSTER_DOCUMENT = f"""struct<
-    gameData: struct<
-        {SUMMARY_FIELDS},
-        players: map<string, struct<
-            fullName: string, rosterStatus: string, active: boolean,
-            currentTeam: struct<name: string>
-        >>
-    >,
-    liveData: struct<
-        boxscore: struct<teams: struct<away: {BOX_SCORE_SIDE}, home: {BOX_SCORE_SIDE}>>
-    >
+GAME_DATA = f"""gameData: struct<
+    {SUMMARY_FIELDS},
+    players: map<string, struct<
+        fullName: string, rosterStatus: string, active: boolean, currentTeam: struct<name: string>
+    >>
 >"""
-PLAYS_DOCUMENT = """struct<liveData: struct<plays: struct<allPlays: array<struct<
+BOX_SCORE = f"boxscore: struct<teams: struct<away: {BOX_SCORE_SIDE}, home: {BOX_SCORE_SIDE}>>"
+PLAYS = """plays: struct<allPlays: array<struct<
     result: struct<event: string, description: string>,
     about: struct<period: int, periodTime: string, goals: struct<away: int, home: int>>,
     coordinates: struct<x: double, y: double>,
     team: struct<name: string>,
     players: array<struct<player: struct<id: bigint, fullName: string>, playerType: string>>
->>>>>"""
+>>>"""
+
+SUMMARY_DOCUMENT = f"struct<gamePk: bigint, gameData: struct<{SUMMARY_FIELDS}>>"
+ROSTER_DOCUMENT = f"struct<{GAME_DATA}, liveData: struct<{BOX_SCORE}>>"
+PLAYS_DOCUMENT = f"struct<liveData: struct<{PLAYS}>>"
+WHOLE_DOCUMENT = f"struct<{GAME_DATA}, liveData: struct<{BOX_SCORE}, {PLAYS}>>"
 
 SUMMARY_PATHS = {
     "season": "gameData.game.season",
@@ -74,7 +76,7 @@ ICE_TIMES = {
     "short_handed_time_on_ice": "shortHandedTimeOnIce",
 }
 
-RAW_SCHEMA = "game_pk bigint, fetch_id bigint, load_no int, payload string"
+RAW_SCHEMA = "game_pk bigint, season_key bigint, fetch_id bigint, load_no int, payload string"
 GAME_SCHEMA = """
     game_pk bigint, fetch_id bigint, load_no int, season string, date_time string,
     away_team string, home_team string,
@@ -90,6 +92,11 @@ PLAY_SCHEMA = """
 """
 
 
+def season_key() -> Column:
+    """Give the league and season that a game's key begins with."""
+    return F.expr(f"({KEY} - pmod({KEY}, {KEYS_PER_SEASON})) div {KEYS_PER_SEASON} AS season_key")
+
+
 def summarize_responses(responses: DataFrame) -> DataFrame:
     """Add ``game_pk``, ``finished`` and the summary fields to every response.
 
@@ -108,6 +115,11 @@ def first_finished(responses: DataFrame, *columns: str) -> DataFrame:
     return one_per_key(finished.select(KEY, "fetch_id", *columns), [KEY], ["fetch_id"])
 
 
+def parse_whole(documents: DataFrame) -> DataFrame:
+    """Replace each ``payload`` by its parsed form, for ``to_games`` and ``to_plays`` to share."""
+    return _with_document(documents, WHOLE_DOCUMENT).drop("payload")
+
+
 def to_games(documents: DataFrame) -> DataFrame:
     """Replace each ``payload`` by the game's summary and its roster, a map by player key.
 
@@ -131,7 +143,7 @@ def to_games(documents: DataFrame) -> DataFrame:
     listed = F.map_filter(players, lambda _, player: player["rosterStatus"].isNotNull())
     games = _with_document(documents, ROSTER_DOCUMENT)
     games = games.withColumn("roster", F.transform_values(listed, roster_entry))
-    kept = [name for name in documents.columns if name != "payload"]
+    kept = documents.drop("payload", "gameData", "liveData").columns
     return flatten_paths(games, {**SUMMARY_PATHS, "players": "roster"}, kept)
 
 
@@ -153,6 +165,8 @@ def to_plays(documents: DataFrame) -> DataFrame:
 
 
 def _with_document(rows: DataFrame, schema: str) -> DataFrame:
+    if "payload" not in rows.columns:
+        return rows
     document = computed_once(json_object(F.col("payload"), schema))
     return rows.withColumn("document", document).select(*rows.columns, "document.*")
 

@@ -3,20 +3,34 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.execution import run_together
-from tablecraft.operators.keys import require_unique, without_known_keys
+from tablecraft.execution import collect_bounded, run_together, spread
+from tablecraft.operators.keys import one_per_key, require_unique, without_known_keys
+from tablecraft.operators.ordering import page
+from tablecraft.operators.projection import find
 from tablecraft.plans import game_feed
-from tablecraft.plans.game_feed import KEY
+from tablecraft.plans.game_feed import KEY, season_key
 from tablecraft.sources.batches import BatchTable
 from tablecraft.sources.files import write_csv
+from tablecraft.workspace import checkpoint, stage
 
 log = logging.getLogger(__name__)
 
+BROADCAST_GAMES = 2_000_000
+MAX_SEASONS = 1_000_000
+
+CLOCK = r"\A([0-9]{1,4}):([0-5][0-9])\z"
+ICE_SECONDS = {
+    "ice_seconds": "time_on_ice",
+    "power_play_seconds": "power_play_time_on_ice",
+    "short_handed_seconds": "short_handed_time_on_ice",
+}
+
 
 class GameStore:
     """Holds each finished game once under ``folder``; a stored game never changes.
@@ -31,14 +45,44 @@ class GameStore:
         self.games = BatchTable(spark, f"{folder}/games", game_feed.GAME_SCHEMA)
         self.plays = BatchTable(spark, f"{folder}/plays", game_feed.PLAY_SCHEMA)
 
-    def load(self, responses: DataFrame) -> None:
-        """Add the earliest finished response of each game that the store lacks."""
+    def load(self, responses: DataFrame, load_no: int | None = None) -> None:
+        """Add the earliest finished response of each game that the store lacks.
+
+        The new games are marked with ``load_no``, by default the number of their batch. A load that
+        brings no new game commits nothing.
+        """
         number = self.raw.next_number()
-        finished = game_feed.first_finished(responses, "payload")
-        new = without_known_keys(finished, self.raw.read(), [KEY])
-        self.raw.add(new.withColumn("load_no", F.lit(number)), number)
+        new = self.new_documents(responses).withColumn("load_no", F.lit(load_no or number))
+        batch = self.raw.add_unless_empty(new, number)
         self._derive_missing_batches()
-        log.info("load %d is complete", number)
+        log.info("the load added %s", f"batch {number}" if batch else "nothing")
+
+    def new_documents(self, responses: DataFrame) -> DataFrame:
+        """Choose the responses to store by their keys alone, so that only new payloads move."""
+        firsts = stage(game_feed.first_finished(responses), "finished-games")
+        seasons = collect_bounded(firsts.select(season_key()).distinct(), MAX_SEASONS, "seasons")
+        known = self.keys_of([season for (season,) in seasons])
+        new = stage(without_known_keys(firsts, known, [KEY]), "new-games")
+        wanted = F.broadcast(new) if new.count() <= BROADCAST_GAMES else new
+        documents = responses.select("fetch_id", "payload").join(wanted, "fetch_id")
+        once = one_per_key(documents.repartitionByRange(KEY), [KEY], ["fetch_id"])
+        return once.select("*", season_key()).sortWithinPartitions(KEY)
+
+    def keys_of(self, season_keys: Sequence[int]) -> DataFrame:
+        """List the stored games of some seasons. Files hold ranges of keys, so most are skipped."""
+        return self.raw.read().where(F.col("season_key").isin(*season_keys)).select(KEY)
+
+    def tables(self) -> list[str]:
+        """Name the tables that loads have written."""
+        return [name for name in ("games", "plays", "raw") if getattr(self, name).batches()]
+
+    def page(self, skip: int, count: int) -> DataFrame:
+        """Give one page of the stored games in key order, whole and with their rosters."""
+        return page(self.games.read(), [KEY], skip, count)
+
+    def find(self, equal_to: Mapping[str, object], fields: Sequence[str]) -> DataFrame:
+        """Give the key and some fields of the stored games that meet every equality."""
+        return find(self.games.read(), equal_to, list(dict.fromkeys([KEY, *fields])))
 
     def verify(self) -> None:
         """Raise ``DuplicateKeyError`` if the raw or the game table holds a game twice."""
@@ -55,14 +99,37 @@ class GameStore:
         games = self.games.read().withColumn("n_players", F.size("players")).drop("players")
         return games.join(n_plays, KEY, "left").fillna(0, "n_plays")
 
+    def player_season_totals(self) -> DataFrame:
+        """Add up each player's games, ice times, plays, goals and assists per season.
+
+        The name is that on the player's last roster. Times that are not minutes:seconds are
+        skipped, and a player may be in plays without being on a roster.
+        """
+        keys, entries = ["season_key", "player_key"], F.explode("players").alias("id", "player")
+        rosters = self.games.read().select(KEY, season_key(), entries)
+        on_rosters = rosters.groupBy("season_key", F.col("id").alias("player_key")).agg(
+            F.max_by("player.full_name", KEY).alias("full_name"),
+            F.count("*").alias("n_games"),
+            *[F.sum(_seconds(f"player.{time}")).alias(name) for name, time in ICE_SECONDS.items()],
+        )
+        role = F.col("player.player_type")
+        parts = self.plays.read().select(season_key(), entries)
+        in_plays = parts.groupBy("season_key", F.concat(F.lit("ID"), "id").alias("player_key")).agg(
+            F.count("*").alias("n_plays"),
+            F.count_if(role == "Scorer").alias("n_goals"),
+            F.count_if(role == "Assist").alias("n_assists"),
+        )
+        totals = on_rosters.join(in_plays, keys, "full")
+        return totals.fillna(0, ["n_games", "n_plays", "n_goals", "n_assists"])
+
     def _derive_missing_batches(self) -> None:
-        loaded, writes = self.raw.batches(), []
-        for table, derive in ((self.games, game_feed.to_games), (self.plays, game_feed.to_plays)):
-            done = {batch.number for batch in table.batches()}
-            for batch in loaded:
-                if batch.number not in done:
-                    writes.append(partial(table.add, derive(self.raw.read([batch])), batch.number))
-        run_together(self._spark, writes)
+        derived = {self.games: game_feed.to_games, self.plays: game_feed.to_plays}
+        done = {table: {batch.number for batch in table.batches()} for table in derived}
+        for batch in self.raw.batches():
+            if lacking := [table for table in derived if batch.number not in done[table]]:
+                parsed = checkpoint(game_feed.parse_whole(spread(self.raw.read([batch]))))
+                writes = [partial(one.add, derived[one](parsed), batch.number) for one in lacking]
+                run_together(self._spark, writes)
 
 
 def run_feed_load(responses: DataFrame, folder: str) -> DataFrame:
@@ -72,3 +139,8 @@ def run_feed_load(responses: DataFrame, folder: str) -> DataFrame:
     report = partial(write_csv, store.games_per_season(), f"{folder}/season_report", replace=True)
     run_together(responses.sparkSession, [store.verify, report])
     return store.overview().drop("load_no")
+
+
+def _seconds(time: str) -> Column:
+    minutes, seconds = (F.regexp_extract(time, CLOCK, part).try_cast("long") for part in (1, 2))
+    return minutes * 60 + seconds

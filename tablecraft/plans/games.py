@@ -10,18 +10,18 @@ from tablecraft.operators.ordering import page
 from tablecraft.operators.projection import find
 from tablecraft.plans.game_feed import (
     KEY,
+    KEYS_PER_SEASON,
     SUMMARY_PATHS,
     first_finished,
     summarize_responses,
     to_games,
     to_plays,
 )
-from tablecraft.plans.game_store import run_feed_load
+from tablecraft.plans.game_store import GameStore, run_feed_load
 from tablecraft.sources.tables import load_table
 from tablecraft.workspace import checkpoint, new_folder
 
-# A game key is its season key, then 02 for the regular season, then a four-digit game number.
-KEYS_PER_SEASON = 1_000_000
+# Within a season, the keys of its regular games begin here.
 REGULAR_SEASON = 20_000
 GAMES_PER_SEASON = 1500
 
@@ -55,6 +55,13 @@ def play_participants(spark: SparkSession, data_dir: str) -> DataFrame:
     return people.select(KEY, "play_index", "player_id", "player.*")
 
 
+def player_season_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all responses into a new store and add up each player's seasons from its tables."""
+    store = GameStore(spark, new_folder(spark, "games"))
+    store.load(read_responses(spark, data_dir))
+    return store.player_season_totals()
+
+
 def games_page(spark: SparkSession, data_dir: str, skip: int = 5, count: int = 8) -> DataFrame:
     """Give one page of the kept games in key order."""
     return page(_kept_summaries(spark, data_dir), [KEY], skip, count)

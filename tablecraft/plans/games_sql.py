@@ -76,6 +76,30 @@ WHERE player_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY game_pk, play_index, player_id ORDER BY place DESC) = 1
 """
 
+_SECONDS = """
+sum(if(regexp_full_match({0}, '[0-9]{{1,4}}:[0-5][0-9]'),
+       try_cast({0}[:-4] AS BIGINT) * 60 + try_cast({0}[-2:] AS BIGINT), NULL))::BIGINT
+"""
+
+PLAYER_SEASON_TOTALS = f"""
+SELECT floor(game_pk / 1000000)::BIGINT AS season_key, player_key,
+       arg_max_null(full_name, game_pk) FILTER (on_roster) AS full_name,
+       count(*) FILTER (on_roster) AS n_games,
+       {_SECONDS.format("time_on_ice")} AS ice_seconds,
+       {_SECONDS.format("power_play_time_on_ice")} AS power_play_seconds,
+       {_SECONDS.format("short_handed_time_on_ice")} AS short_handed_seconds,
+       count(*) FILTER (NOT on_roster) AS n_plays,
+       count(*) FILTER (player_type = 'Scorer') AS n_goals,
+       count(*) FILTER (player_type = 'Assist') AS n_assists
+FROM (
+    SELECT *, true AS on_roster FROM ({ROSTERS})
+    UNION ALL BY NAME
+    SELECT game_pk, 'ID' || player_id AS player_key, player_type, false AS on_roster
+    FROM ({PLAY_PARTICIPANTS})
+)
+GROUP BY season_key, player_key
+"""
+
 GAMES_PAGE = f"""
 SELECT * EXCLUDE (fetch_id, doc) FROM ({KEPT_GAMES}) ORDER BY game_pk LIMIT 8 OFFSET 5
 """
