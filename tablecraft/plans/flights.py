@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from functools import partial
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.execution import run_together, spread
@@ -17,9 +17,11 @@ from tablecraft.operators.histograms import column_histograms, density
 from tablecraft.operators.outliers import outlier_trace
 from tablecraft.operators.profile import most_frequent, ranked_value_counts, rate_by_group
 from tablecraft.operators.sampling import sample_exact, sample_fraction
+from tablecraft.sources.catalog import Namespace
 from tablecraft.sources.files import (
     read_csv,
     read_csv_columns,
+    read_mixed_csv,
     write_csv,
     write_parquet,
     write_single_csv,
@@ -37,6 +39,17 @@ TRIP_COLUMNS = ("air_time", "distance")
 CSV_TYPES = {"day_of_week": "int", **dict.fromkeys(["cancelled", *TRIP_COLUMNS], "double")}
 DELAYS = ("dep_delay", "arr_delay", "taxi_out", "taxi_in")
 DURATIONS = ("crs_elapsed_time", "actual_elapsed_time")
+CAUSES = ("carrier", "weather", "nas", "security", "late_aircraft")
+
+FLIGHT_SCHEMA = """
+    flight_year int, flight_month int, day_of_month int, day_of_week int, reporting_airline string,
+    tail_number string, flight_number int, origin string, dest string, crs_dep_time int,
+    dep_time int, dep_delay double, taxi_out double, taxi_in double, crs_arr_time int,
+    arr_delay double, cancelled double, cancellation_code string, diverted double,
+    crs_elapsed_time double, actual_elapsed_time double, air_time double, flights double,
+    distance double, carrier_delay double, weather_delay double, nas_delay double,
+    security_delay double, late_aircraft_delay double
+"""
 
 
 def read_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +65,12 @@ def cancellations(flights: DataFrame, per: str, within: Sequence[str] = ()) -> D
     )
 
 
+def load_flight_csv(spark: SparkSession, source: str, folder: str) -> DataFrame:
+    """Replace the table ``flights`` in a folder by CSV files whose headers may all differ."""
+    flights = read_mixed_csv(spark, source, FLIGHT_SCHEMA).drop("file_name")
+    return Namespace(spark, folder).replace("flights", flights)
+
+
 def run_weekday_report(spark: SparkSession, source: str, multi_line: bool = False) -> DataFrame:
     """Report traffic and cancellations in weekday order, parsing only two columns of the CSV."""
     flights = read_csv_columns(spark, source, WEEKDAY_COLUMNS, CSV_TYPES, multi_line=multi_line)
@@ -88,18 +107,44 @@ def run_sample_export(
     folder: str,
     share: float = EXPORT_SHARE,
     multi_line: bool = False,
+    parts_only: bool = False,
 ) -> DataFrame:
     """Export a random share of header CSV as untouched text, and return the written rows.
 
     ``folder`` gets them twice: headerless under ``parts``, which must not exist yet, and as the
-    single file ``sample.csv``. The file is copied from the parts, so both hold the same rows.
+    single file ``sample.csv``. The file is copied from the parts, so both hold the same rows. One
+    task writes it, so set ``parts_only`` for a sample that is too large for that.
     """
     sample = sample_fraction(read_csv(spark, source, multi_line=multi_line), share, SEED)
     written = write_csv(sample.replace("", None), f"{folder}/parts", header=False)
-    write_single_csv(written, f"{folder}/sample.csv")
+    if not parts_only:
+        write_single_csv(written, f"{folder}/sample.csv")
     return written
 
 
+def delay_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Break each airline's delay down by cause, counting only minutes that are finite and above 0.
+
+    Flights are summed before the causes become rows. Without any delay, the shares are null.
+    """
+
+    def totals(cause: str) -> Column:
+        minutes = finite(F.col(f"{cause}_delay"))
+        return F.struct(
+            F.lit(cause).alias("cause"),
+            F.count("*").alias("n_flights"),
+            F.count_if(minutes > 0).alias("n_affected"),
+            F.sum(F.greatest(minutes, F.lit(0.0))).alias("delay_minutes"),
+        )
+
+    by_airline = read_flights(spark, data_dir).groupBy("reporting_airline")
+    airlines = by_airline.agg(F.array(*map(totals, CAUSES)).alias("causes"))
+    total = F.aggregate("causes.delay_minutes", F.lit(0.0), lambda before, more: before + more)
+    causes = airlines.select("reporting_airline", F.inline("causes"), total.alias("total"))
+    share = F.try_divide(100 * F.col("delay_minutes"), F.col("total"))
+    return causes.withColumn("share_pct", share).drop("total")
+
+
 def trip_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the distributions of air time and of distance."""
     return column_histograms(read_flights(spark, data_dir), TRIP_COLUMNS, BINS)

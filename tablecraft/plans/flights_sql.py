@@ -126,3 +126,17 @@ WITH left_0 AS (
 {",".join(_PASS.format(**one) for one in _PASSES)}
 {"UNION ALL".join(_PASS_REPORT.format(**one) for one in _PASSES)}
 """
+
+DELAY_CAUSES = """
+SELECT reporting_airline, cause, count(*) AS n_flights, count(counted) AS n_affected,
+       coalesce(sum(counted), 0) AS delay_minutes,
+       100 * delay_minutes / nullif(sum(delay_minutes) OVER (PARTITION BY reporting_airline), 0)
+           AS share_pct
+FROM (
+    SELECT *, if(isfinite(minutes) AND minutes > 0, minutes, NULL) AS counted
+    FROM flight_legs UNPIVOT INCLUDE NULLS (minutes FOR cause IN (
+        carrier_delay AS carrier, weather_delay AS weather, nas_delay AS nas,
+        security_delay AS security, late_aircraft_delay AS late_aircraft))
+)
+GROUP BY reporting_airline, cause
+"""
