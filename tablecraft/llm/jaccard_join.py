@@ -129,7 +129,7 @@ class JaccardJoin:
         return PrefixFilter(self.percent, self.n_orders, slots.to_numpy(), counts.to_numpy())
 
     def _shared_tokens(self, docs: DataFrame, prefixes: PrefixFilter) -> DataFrame:
-        """List each document's prefix tokens that are also in another's prefix, with their anchor.
+        """List the prefix tokens that a document shares with one of a like size, with their anchor.
 
         Nearly all tokens are unique, and one window drops those. It never gathers a common token,
         whose holders may be any number; the few rows left are then grouped in a salted way.
@@ -139,22 +139,30 @@ class JaccardJoin:
             for part in text_batches(batches, POSTED_AT_ONCE):
                 sets = shingle_sets(part["text"], self.shingle_words)
                 tokens = prefixes.prefixes(sets, order=0)
-                doc_ids = np.repeat(part["doc_id"].to_numpy().astype(np.int64), tokens.sizes())
-                yield pa.record_batch({"token": tokens.values.view(np.int64), "doc_id": doc_ids})
+                holders = {"doc_id": part["doc_id"].cast(pa.int64()), "size": sets.sizes()}
+                posted = pa.record_batch(holders).take(tokens.owners())
+                yield posted.append_column("token", pa.array(tokens.values.view(np.int64)))
 
-        postings = docs.mapInArrow(post, "token long, doc_id long")
-        is_common = F.shiftrightunsigned("token", ORDER_SHIFT) > 0
+        postings = docs.mapInArrow(post, "doc_id long, size long, token long")
+        is_common, size = F.shiftrightunsigned("token", ORDER_SHIFT) > 0, F.col("size")
         bucket = F.when(is_common, F.xxhash64("token", "doc_id")).otherwise(F.col("token"))
-        counted = postings.withColumn("holders", F.count("*").over(Window.partitionBy(bucket)))
-        left = stage(counted.where(is_common | (F.col("holders") > 1)).drop("holders"), "postings")
+        by_size = Window.partitionBy(bucket).orderBy(size)
+        fits_smaller = 100 * F.lag(size).over(by_size) >= self.percent * size
+        fits_larger = 100 * size >= self.percent * F.lead(size).over(by_size)
+        marked = postings.withColumn("shared", is_common | fits_smaller | fits_larger)
+        left = stage(marked.where("shared").select("token", "doc_id"), "postings")
         anchor = F.min("doc_id").alias("anchor")
         return with_group_totals(left, "token", "doc_id", anchor, min_rows=2)
 
     def _meetings(self, shared: DataFrame, members: DataFrame) -> DataFrame:
-        """Give each document that can have a partner its sorted ``anchors`` with block counts."""
+        """Give each document that can have a partner its sorted ``anchors`` with block counts.
+
+        A pair is judged under its first common anchor, so an anchor is of use to a document only if
+        it and the later ones hold enough of the document's shared tokens.
+        """
         by_anchor = shared.groupBy("doc_id", "anchor").agg(F.count("*").alias("n_shared"))
         sized = by_anchor.join(members.select("doc_id", "n_shingles", "n_copies"), "doc_id")
-        n_shared = F.sum("n_shared").over(Window.partitionBy("doc_id"))
+        n_shared = F.sum("n_shared").over(Window.partitionBy("doc_id").orderBy(F.desc("anchor")))
         viable = sized.withColumn("viable", n_shared >= least_shared("n_shingles", self.percent))
         viable = stage(viable.where("viable"), "anchors")
         load = F.greatest(F.count("*") / self.block_docs, F.sum("n_shingles") / self.block_shingles)
