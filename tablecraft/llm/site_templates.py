@@ -106,12 +106,12 @@ def main_text(page: Outline, recurring: set[int], pervasive: set[int]) -> tuple[
 
     repeated = lines_of(one for one in page.elements if one.digest in recurring)
     everywhere = lines_of(one for one in page.elements if one.digest in pervasive)
-    furniture = lines_of(_furniture(page.elements))
+    furniture = lines_of(_furniture(page.elements, lengths))
     links = np.array([line.is_link for line in page.lines], bool)
 
     prose = lengths * ~(furniture | links)
     own = prose if not prose[~repeated].any() else prose * ~repeated
-    article = lines_of(_innermost_mains(page.elements, own))
+    article = lines_of(_declared_mains(page.elements, own))
     if not article.any() and own.any():
         first, last = np.flatnonzero(own)[[0, -1]]
         article[first : last + 1] = True
@@ -124,17 +124,22 @@ def main_text(page: Outline, recurring: set[int], pervasive: set[int]) -> tuple[
     return "\n".join(kept), int(template.sum()), int(marked.sum())
 
 
-def _furniture(elements: list[Element]) -> Iterator[Element]:
-    """Yield the marked elements, except wrappers of ``main``, such as a page-wide form."""
-    main_start = -1
+def _furniture(elements: list[Element], lengths: np.ndarray) -> Iterator[Element]:
+    """Yield the marked elements, except wrappers of the content, such as a page-wide form.
+
+    A wrapper holds the ``main`` element, or else a top heading and most of the page's text.
+    """
+    last_start, half = {"main": -1, "h1": -1}, lengths.sum() / 2
     for element in elements:
-        if element.tag == "main":
-            main_start = element.first
-        elif element.is_furniture and element.first > main_start:
-            yield element
+        if element.tag in last_start:
+            last_start[element.tag] = element.first
+        if element.is_furniture and element.first > last_start["main"]:
+            has_heading = element.first <= last_start["h1"] and element.tag != "header"
+            if not (has_heading and lengths[element.first : element.end].sum() > half):
+                yield element
 
 
-def _innermost_mains(elements: list[Element], weights: np.ndarray) -> list[Element]:
+def _declared_mains(elements: list[Element], weights: np.ndarray) -> list[Element]:
     """Choose the declared articles, or else the declared main part, if they hold enough text."""
     before = np.concatenate([[0], np.cumsum(weights)])
     declared = [one for one in elements if one.is_main and before[one.end] > before[one.first]]

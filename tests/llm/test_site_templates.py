@@ -68,6 +68,8 @@ def test_a_host_of_copies_keeps_its_article(table):
         ("<div class='cookieNotice'>c</div><p>Text</p><div id=comments><p>First!", "Text"),
         ("<div class='has-sidebar'><p>Text</p><p hidden>h<p style='display: none'>n", "Text"),
         ("<form><nav>n</nav><main>Text</main></form>", "Text"),
+        ("<header><h1>A long site name</h1></header><p>Text", "Text"),
+        ("<div class=sidebar-left><h1>T</h1><p>Text</p><aside>s</aside></div>", "T\nText"),
         ("<div><a href=/>Home</a> | <a href=/b>B</a></div><p>A <a href=/>link</a>.", "A link."),
         ("<main><article>Text</article><div class=comments><article>Reply</article>", "Text"),
         ("<template><p>t</p></template><svg><title>t</title></svg><![if x]>Text", "Text"),
