@@ -118,7 +118,9 @@ class WebArchive:
         if "page_id" in requests.columns:
             prefix = F.coalesce(_capture_key("url", "page_id"), prefix)
         wanted = requests.select(F.concat(prefix, F.lit(" ")).alias("prefix"))
-        in_index_order = wanted.repartitionByRange("prefix").sortWithinPartitions("prefix")
+        # A request is tiny beside what it fetches, so Spark must not merge tasks by their input.
+        tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        in_index_order = wanted.repartitionByRange(tasks, "prefix").sortWithinPartitions("prefix")
         return in_index_order.mapInArrow(read, from_arrow_schema(FETCHED))
 
     def _parts_folder(self) -> str:
