@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import string
-from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +40,7 @@ class TokenEncoder:
         self._tokenizer.no_padding()
         if not _splits_at_word_ends(self._tokenizer):
             raise ValueError("expected a plain byte-level tokenizer without a normalizer")
+        self._widths = _token_widths(self._tokenizer)
         self._forget()
 
     def encode(self, texts: pa.Array) -> list[bytes]:
@@ -63,13 +63,23 @@ class TokenEncoder:
         places[unseen] = len(self._fragments) + np.arange(len(unseen))
         new, encoded = fragments.take(unseen), [self._ids]
         for start in range(0, len(new), FRAGMENTS_PER_CALL):
-            batch = new[start : start + FRAGMENTS_PER_CALL].to_pylist()
-            results = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            encoded.append(pa.array([array("I", one.ids).tobytes() for one in results]))
+            encoded.append(self._encode_each(new[start : start + FRAGMENTS_PER_CALL]))
         self._fragments = pa.concat_arrays([self._fragments, new])
         self._ids = pa.concat_arrays(encoded)
         return self._ids.take(places)
 
+    def _encode_each(self, fragments: pa.Array) -> pa.Array:
+        """Encode fragments as one run of ids, and cut it where each one's bytes are used up."""
+        words = fragments.to_numpy(zero_copy_only=False).tolist()
+        (run,) = self._tokenizer.encode_batch_fast(
+            [words], is_pretokenized=True, add_special_tokens=False
+        )
+        ids = np.array(run.ids, "<u4")
+        ends = np.cumsum(pc.binary_length(fragments).to_numpy())
+        cuts = np.searchsorted(np.cumsum(self._widths[ids]), np.append(0, ends), "right")
+        buffers = [None, pa.py_buffer((cuts * TOKEN_BYTES).astype(np.int32)), pa.py_buffer(ids)]
+        return pa.Array.from_buffers(pa.binary(), len(fragments), buffers)
+
     def _forget(self) -> None:
         self._fragments, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
@@ -82,10 +92,20 @@ def _splits_at_word_ends(tokenizer: Tokenizer) -> bool:
         and isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(one.rstrip or IS_STOP[list(one.content.encode())].any() for one in added)
+        and None not in map(tokenizer.token_to_id, ByteLevel.alphabet())
+        and not any(one.lstrip or one.rstrip for one in added)
+        and not any(IS_STOP[list(one.content.encode())].any() for one in added)
     )
 
 
+def _token_widths(tokenizer: Tokenizer) -> np.ndarray:
+    """Give the bytes of text that each id stands for. Vocabularies spell a byte as one letter."""
+    widths = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    for number, added in tokenizer.get_added_tokens_decoder().items():
+        widths[number] = len(added.content.encode())
+    return np.bincount(list(widths), list(widths.values())).astype(np.int64)
+
+
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """Find a comma or full stop after a letter or digit, and white space after what is surely none.
 

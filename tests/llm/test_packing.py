@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import TaskContext
-from tokenizers import Tokenizer, normalizers
+from tokenizers import Tokenizer, models, normalizers
 
 from tablecraft.llm import queries
 from tablecraft.llm.packing import BestFitPacker, Piece, assemble_sequences, pack_documents
@@ -52,6 +52,21 @@ def test_encoding_by_fragments_gives_the_ids_of_the_tokenizer(tokenizer, encoder
     assert found == [ids_of(tokenizer, text) for text in texts]
 
 
+def test_many_new_fragments_and_an_added_token_keep_their_own_ids(tokenizer):
+    extended = Tokenizer.from_str(tokenizer.to_str())
+    extended.add_special_tokens(["«été»"])
+    texts = [" ".join(f"é{n}" for n in range(25_000)), "a«été»b «été»", ""]
+    found = TokenEncoder(extended.to_str()).encode(pa.array(texts))
+    assert found == [ids_of(extended, text) for text in texts]
+
+
+def test_a_tokenizer_that_loses_bytes_is_refused(tokenizer):
+    lossy = Tokenizer(models.BPE({"a": 0}, []))
+    lossy.pre_tokenizer = tokenizer.pre_tokenizer
+    with pytest.raises(ValueError, match="byte-level"):
+        TokenEncoder(lossy.to_str())
+
+
 def test_a_tokenizer_that_rewrites_text_is_refused(tokenizer):
     rewriting = Tokenizer.from_str(tokenizer.to_str())
     rewriting.normalizer = normalizers.Strip()
