@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tablecraft.functions.nested import let
 
-WORD = r"[^\x20\x09-\x0D]+"
-SPACE_CHARACTERS = " \t\n\x0b\x0c\r"
+# In Spark's patterns, white space is just these six characters.
+WORD, SPACE_CHARACTERS = r"\S+", " \t\n\x0b\x0c\r"
+
 SYMBOL = r"[#*$%&|<>]"
+CAPITAL = r"\p{Lu}"
+NON_LETTER = r"[^\p{L}\x20\x09-\x0D\p{M}]"
+
+# Most of a text, and none of the three classes above; they are counted in what remains.
+SMALL_LETTERS = r"[\x20\p{Ll}]+"
+
 WINDOW_WORDS = 5
 
-WINDOW = "struct<" + ", ".join(f"word{place}: string" for place in range(WINDOW_WORDS)) + ">"
-PLACED_WINDOWS = f"array<struct<hash: long, words: {WINDOW}, start: int>>"
+# A window sorts as one long: its hash, followed by its start in this many bits.
+START_BITS = 32
 
 
 def text_counts(text: Column | str) -> Column:
@@ -24,52 +33,66 @@ def text_counts(text: Column | str) -> Column:
     word, and ``n_dup_lines`` those of them that equal an earlier one. ``n_repeat_words`` are the
     words in any five-word window that occurs twice or more, its first place included.
     """
-    body = F.coalesce(text, F.lit(""))
+    body, spaces = F.coalesce(text, F.lit("")), F.lit(SPACE_CHARACTERS)
     words = F.regexp_extract_all(body, F.lit(WORD), 0)
-    lines = F.filter(F.split(body, "\n"), lambda line: F.btrim(line, F.lit(SPACE_CHARACTERS)) != "")
+    lines = F.filter(F.split(body, "\n"), lambda line: F.ltrim(line, spaces) != "")
+    others = F.regexp_replace(body, SMALL_LETTERS, "")
 
     def counts(parts: Column) -> Column:
         found = {
             "n_words": F.size(parts.words),
             "word_chars": F.length(F.concat_ws("", parts.words)),
-            "n_symbols": F.regexp_count(body, F.lit(SYMBOL)),
-            "n_upper": F.regexp_count(body, F.lit(r"\p{Lu}")),
-            "n_non_letters": F.regexp_count(body, F.lit(r"[^\p{L}\x20\x09-\x0D\p{M}]")),
+            "n_symbols": F.regexp_count(parts.others, F.lit(SYMBOL)),
+            "n_upper": F.regexp_count(parts.others, F.lit(CAPITAL)),
+            "n_non_letters": F.regexp_count(parts.others, F.lit(NON_LETTER)),
             "n_lines": F.size(parts.lines),
             "n_dup_lines": F.size(parts.lines) - F.size(F.array_distinct(parts.lines)),
             "n_repeat_words": _repeat_words(parts.words),
         }
         return F.struct(*[count.cast("long").alias(name) for name, count in found.items()])
 
-    return let(F.struct(words.alias("words"), lines.alias("lines")), counts)
+    return let(F.struct(words.alias("words"), lines.alias("lines"), others.alias("others")), counts)
 
 
 def _repeat_words(words: Column) -> Column:
-    """Count the words that repeated windows cover. Most texts have none, which hashes show fast."""
-    n_windows = F.greatest(F.size(words) - (WINDOW_WORDS - 1), F.lit(0))
-    shifted = [F.slice(words, offset + 1, n_windows) for offset in range(WINDOW_WORDS)]
+    """Count the words that repeated windows cover.
+
+    Hashes show fast that most texts have none. Only windows with equal hashes are spelled out.
+    """
+
+    def window(start: Column) -> list[Column]:
+        return [F.get(words, start + offset) for offset in range(WINDOW_WORDS)]
+
+    def placed(hashed: Column, start: Column) -> Column:
+        return F.shiftleft(hashed, START_BITS) + start
+
+    def spelled(suspect: Column) -> Column:
+        start = suspect.bitwiseAND(2**START_BITS - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
 
-    def repeated_starts(windows: Column) -> Column:
-        def by_sorting(hashes: Column) -> Column:
-            starts = F.sequence(F.lit(1), n_windows)
-            placed = F.arrays_zip(hashes, windows, starts).cast(PLACED_WINDOWS)
-            repeated = let(F.sort_array(placed), _with_equal_neighbour)
-            has_repeats = F.size(F.array_distinct(hashes)) < n_windows
-            return F.when(has_repeats, F.sort_array(repeated.start))
+    def repeated_starts(hashes: Column) -> Column:
+        suspects = _not_alone(F.transform(hashes, placed), lambda n: F.shiftright(n, START_BITS))
+        repeated = _not_alone(F.transform(suspects, spelled), lambda one: one.words)
+        has_suspects = F.size(F.array_distinct(hashes)) < F.size(hashes)
+        return F.when(has_suspects, F.sort_array(repeated.start))
 
-        return let(F.transform(windows, lambda window: F.xxhash64(window)), by_sorting)
+    last = F.size(words) - WINDOW_WORDS
+    starts = F.when(last >= 0, F.sequence(F.lit(0), last))
+    hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)))
+    return F.coalesce(let(let(hashes, repeated_starts), _covered_words), F.lit(0))
 
-    return F.coalesce(let(let(F.arrays_zip(*shifted), repeated_starts), _covered_words), F.lit(0))
 
+def _not_alone(values: Column, key: Callable[[Column], Column]) -> Column:
+    """Keep the values whose key another has too. The key must be what they sort by first."""
 
-def _with_equal_neighbour(ordered: Column) -> Column:
-    def equal(one: Column, other: Column) -> Column:
-        return (one.hash == other.hash) & (one.words == other.words)
+    def with_equal_neighbour(ordered: Column) -> Column:
+        def repeats(one: Column, place: Column) -> Column:
+            before, after = F.get(ordered, place - 1), F.get(ordered, place + 1)
+            return (key(one) == key(before)) | (key(one) == key(after))
 
-    def repeats(one: Column, place: Column) -> Column:
-        return equal(one, F.get(ordered, place - 1)) | equal(one, F.get(ordered, place + 1))
+        return F.filter(ordered, repeats)
 
-    return F.filter(ordered, repeats)
+    return let(F.sort_array(values), with_equal_neighbour)
 
 
 def _covered_words(starts: Column) -> Column:

@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import unicodedata
 from collections import Counter
 from fractions import Fraction
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from tablecraft.llm import queries
 from tablecraft.llm.binomial import upper_bound
 from tablecraft.llm.quality import QualityFilter, RiskLimit, Rule
+from tablecraft.llm.quality_signals import text_counts
 from tablecraft.sources.tables import load_table
 from tests.comparison import assert_rows
 from tests.llm.corpus import DOCUMENTS, LABELS, odd_documents, prose, with_clashing_columns
@@ -58,6 +60,21 @@ def test_counts_match_plain_python(spark, data_folder):
     assert_rows(report, [expected(*row) for row in rows])
 
 
+def test_windows_that_only_share_a_hash_are_no_repeats(documents):
+    """Among this many different windows, about ten pairs agree in the 32 bits that are sorted."""
+    docs = documents([(1, " ".join(map(str, [*range(300_000), *range(6)])), "aa")])
+    assert docs.select(text_counts("text").n_repeat_words).first()[0] == 12
+
+
+def test_characters_are_counted_by_their_unicode_class(documents):
+    text = "aA éÉ яЯ ǅ日 e\u0301 1½ #<😀\xa0\x85\t\r\n"
+    kinds = [unicodedata.category(one) for one in text if one not in " \t\r\n"]
+    counts = documents([(1, text, "aa")]).select(text_counts("text")).first()[0]
+    assert counts.n_upper == kinds.count("Lu")
+    assert counts.n_non_letters == sum(kind[0] not in "LM" for kind in kinds)
+    assert (counts.n_words, counts.word_chars, counts.n_symbols) == (7, len(kinds), 2)
+
+
 def test_the_bound_is_where_the_exact_tail_equals_the_error(table):
     cases = table([(0, 59), (3, 100), (40, 3000), (900, 1000), (5, 5)], "k long, n long")
     for k, n, bound in cases.select("*", upper_bound(cases.k, cases.n, F.lit(0.01))).collect():
