@@ -15,7 +15,7 @@ from tablecraft.operators.ordering import page
 from tablecraft.operators.projection import find
 from tablecraft.plans import game_feed
 from tablecraft.plans.game_feed import KEY, season_key
-from tablecraft.sources.batches import BatchTable
+from tablecraft.sources.batches import AppendTable
 from tablecraft.sources.files import write_csv
 from tablecraft.workspace import checkpoint, stage
 
@@ -37,13 +37,14 @@ class GameStore:
 
     A load commits its raw documents first and derives the other two tables from those. If it
     stops in between, the next load derives what is missing, so the tables cannot drift apart.
+    Every ``merge_every`` batches are merged, so a long stream of small loads leaves few to read.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark = spark
-        self.raw = BatchTable(spark, f"{folder}/raw", game_feed.RAW_SCHEMA)
-        self.games = BatchTable(spark, f"{folder}/games", game_feed.GAME_SCHEMA)
-        self.plays = BatchTable(spark, f"{folder}/plays", game_feed.PLAY_SCHEMA)
+    def __init__(self, spark: SparkSession, folder: str, merge_every: int = 16) -> None:
+        self._spark, self._merge_every = spark, merge_every
+        self.raw = AppendTable(spark, f"{folder}/raw", game_feed.RAW_SCHEMA)
+        self.games = AppendTable(spark, f"{folder}/games", game_feed.GAME_SCHEMA)
+        self.plays = AppendTable(spark, f"{folder}/plays", game_feed.PLAY_SCHEMA)
 
     def load(self, responses: DataFrame, load_no: int | None = None) -> None:
         """Add the earliest finished response of each game that the store lacks.
@@ -55,6 +56,8 @@ class GameStore:
         new = self.new_documents(responses).withColumn("load_no", F.lit(load_no or number))
         batch = self.raw.add_unless_empty(new, number)
         self._derive_missing_batches()
+        for table in (self.raw, self.games, self.plays):
+            table.merge_newest(KEY, self._merge_every)
         log.info("the load added %s", f"batch {number}" if batch else "nothing")
 
     def new_documents(self, responses: DataFrame) -> DataFrame:
@@ -124,9 +127,9 @@ class GameStore:
 
     def _derive_missing_batches(self) -> None:
         derived = {self.games: game_feed.to_games, self.plays: game_feed.to_plays}
-        done = {table: {batch.number for batch in table.batches()} for table in derived}
+        next_due = {table: table.next_number() for table in derived}
         for batch in self.raw.batches():
-            if lacking := [table for table in derived if batch.number not in done[table]]:
+            if lacking := [table for table in derived if batch.number >= next_due[table]]:
                 parsed = checkpoint(game_feed.parse_whole(spread(self.raw.read([batch]))))
                 writes = [partial(one.add, derived[one](parsed), batch.number) for one in lacking]
                 run_together(self._spark, writes)

@@ -15,6 +15,9 @@ from tablecraft.sources.filesystem import FileSystem
 
 COMMIT_MARKER = "_COMMITTED"
 
+# The kind of a merged batch is this word and the number of the first batch that it replaces.
+MERGED = "since"
+
 
 class Batch(NamedTuple):
     """One committed folder of a table; ``kind`` is a label chosen by the writer."""
@@ -88,3 +91,38 @@ class BatchTable:
     def _commit(self, batch: Batch) -> Batch:
         self._files.touch(f"{batch.path}/{COMMIT_MARKER}")
         return batch
+
+
+class AppendTable(BatchTable):
+    """A table that only gains rows, and whose batches can be merged so that readers open few."""
+
+    def batches(self) -> list[Batch]:
+        """List the committed batches that no merged one has replaced, oldest first."""
+        live: list[Batch] = []
+        for batch in sorted(super().batches(), key=lambda one: (one.number, _span(one))):
+            live = [*(one for one in live if one.number <= batch.number - _span(batch)), batch]
+        return live
+
+    def superseded(self) -> list[str]:
+        """List the folders that merged ones have replaced, which retention may now remove."""
+        committed, live = super().batches(), set(self.batches())
+        return [batch.path for batch in committed if batch not in live]
+
+    def merge_newest(self, key: str, fan_in: int) -> None:
+        """Merge the last ``fan_in`` batches into sorted ranges of ``key`` whenever they are alike.
+
+        Alike means made of as many batches, so of ``n`` batches a row is rewritten ``log n`` times.
+        """
+        if fan_in < 2:
+            raise ValueError("fan_in must be at least 2")
+        while len(last := self.batches()[-fan_in:]) == fan_in and _span(last[0]) <= _span(last[-1]):
+            rows = self.read(last).repartitionByRange(key).sortWithinPartitions(key)
+            self.add(rows, last[-1].number, f"{MERGED}{_first_number(last[0])}")
+
+
+def _first_number(batch: Batch) -> int:
+    return int(batch.kind.removeprefix(MERGED)) if batch.kind.startswith(MERGED) else batch.number
+
+
+def _span(batch: Batch) -> int:
+    return batch.number - _first_number(batch) + 1
