@@ -33,7 +33,8 @@ from tablecraft.plans import (
 from tablecraft.session import build_session
 from tablecraft.sources.catalog import Namespace
 from tablecraft.sources.database import Database
-from tablecraft.sources.files import read_csv, read_whole_files
+from tablecraft.sources.files import read_csv
+from tablecraft.sources.records import read_folder
 from tablecraft.streaming import jobs
 from tablecraft.streaming.inbox import Inbox
 
@@ -69,7 +70,8 @@ def smoking_scrape(spark: SparkSession, source: str, folder: str) -> DataFrame:
 def car_etl(spark: SparkSession, source: str, folder: str, database: bool = False) -> DataFrame:
     """Keep one record per car model from a folder of CSV, JSON and XML files."""
     target = Database(os.environ[DATABASE_URL_VARIABLE]) if database else None
-    return cars.run_etl(read_whole_files(spark, source), Namespace(spark, folder), target)
+    files, lines = read_folder(spark, source)
+    return cars.run_etl(files, Namespace(spark, folder), target, lines)
 
 
 def game_load(spark: SparkSession, source: str, folder: str) -> DataFrame:

@@ -144,7 +144,13 @@ def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
 
 def named_payloads(texts: DataFrame) -> DataFrame:
     """Turn a batch or streaming scan of whole text files into ``(file_name, payload)`` rows."""
-    return texts.select(_file_name(), F.col("value").alias("payload"))
+    return texts.select(scanned_file_name(), F.col("value").alias("payload"))
+
+
+def scanned_file_name() -> Column:
+    """Return the scanned file's name, which Spark reports with URI escapes."""
+    escaped = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
+    return F.url_decode(escaped).alias("file_name")
 
 
 def read_formats(spark: SparkSession, folder: str, schema: T.StructType | str) -> DataFrame:
@@ -235,13 +241,8 @@ def _named_schema(schema: T.StructType) -> T.StructType:
 
 
 def _with_file_name(scanned: DataFrame, schema: T.StructType) -> DataFrame:
-    return conform(scanned.select("*", _file_name()), _named_schema(schema), allow_absent=True)
-
-
-def _file_name() -> Column:
-    """Return the scanned file's name, which Spark reports with URI escapes."""
-    escaped = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
-    return F.url_decode(escaped).alias("file_name")
+    named = scanned.select("*", scanned_file_name())
+    return conform(named, _named_schema(schema), allow_absent=True)
 
 
 def _mode(replace: bool) -> str:
