@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import logging
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -12,7 +12,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.execution import collect_bounded
@@ -20,32 +20,34 @@ from tablecraft.functions.columns import column
 from tablecraft.ml.stages import ClassLabels, RandomFourierFeatures
 from tablecraft.workspace import checkpoint
 
-log = logging.getLogger(__name__)
-
 MAX_CLASSES = 1000
 KERNEL_FEATURES = "kernel_features"
 
 # A forest draws its bags partition by partition, so their number is part of a model, like its seed.
 PARTITIONS_SETTING, DEFAULT_PARTITIONS = "tablecraft.trainingPartitions", "4"
-ADVISED_ROWS_PER_PARTITION = 2_000_000
+# A fit caches up to about a kilobyte a row, and each of its tasks reads one partition of that.
+ROWS_SETTING, DEFAULT_ROWS = "tablecraft.trainingRowsPerPartition", "125000"
+
+
+def training_partitions(spark: SparkSession, rows: int) -> int:
+    """Give the set number of partitions, or as many more as keep each within its set rows."""
+    least = int(spark.conf.get(PARTITIONS_SETTING, DEFAULT_PARTITIONS))
+    return max(least, math.ceil(rows / int(spark.conf.get(ROWS_SETTING, DEFAULT_ROWS))))
 
 
 def training_rows(df: DataFrame, key: str | None = None) -> DataFrame:
     """Fix rows and their order in the shared folder before fitting on them, with ``key`` first.
 
-    Rows are dealt out and sorted by the key, by default their first column. So a fit depends on
-    neither the layout of its input nor the size of the cluster, and survives a lost executor.
+    Rows are dealt out and sorted by the key, by default their first column, over a number of
+    partitions that follows from their count. So a fit depends on neither the layout of its input
+    nor the size of the cluster, and survives a lost executor.
     """
-    key = key or df.columns[0]
-    partitions = int(df.sparkSession.conf.get(PARTITIONS_SETTING, DEFAULT_PARTITIONS))
-    dealt = df.repartition(partitions, column(key)).sortWithinPartitions(column(key))
-    rows = checkpoint(dealt.select(*map(column, dict.fromkeys([key, *df.columns]))))
-    count = rows.count()
+    key, count = key or df.columns[0], df.count()
     if not count:
         raise ValueError("there are no usable rows to train on")
-    if count > partitions * ADVISED_ROWS_PER_PARTITION:
-        log.warning("%d tasks are few for %d rows; raise %s", partitions, count, PARTITIONS_SETTING)
-    return rows
+    partitions = training_partitions(df.sparkSession, count)
+    dealt = df.repartition(partitions, column(key)).sortWithinPartitions(column(key))
+    return checkpoint(dealt.select(*map(column, dict.fromkeys([key, *df.columns]))))
 
 
 def binary_labelled(df: DataFrame, label: str) -> DataFrame:
